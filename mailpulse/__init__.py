@@ -8,4 +8,12 @@ labelled corpus and can drop spam before the study.  Every step is a
 expressions so Catalyst can prune, push down and code-generate it.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few pandas group functions run on executors.  Shipping this package's
+# functions by value means executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,6 +9,7 @@ inline takes an exact equi-join on name prefixes instead.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,11 +68,9 @@ class RosterMatcher:
         return cls(roster, persons if len(persons) <= max_inline else None)
 
     def _literal(self) -> Column:
-        items = [
-            F.struct(*[F.lit(p[f]).cast("string").alias(f) for f in _CANDIDATE.fieldNames()])
-            for p in self.inline
-        ]
-        return F.array(*items) if items else F.array().cast(T.ArrayType(_CANDIDATE))
+        """The inlined persons as one constant array (folded at planning)."""
+        items = [{f: p[f] for f in _CANDIDATE.fieldNames()} for p in self.inline]
+        return F.from_json(F.lit(json.dumps(items)), T.ArrayType(_CANDIDATE))
 
     def people(self, value: Column) -> Column:
         """Persons matching one header value, ordered by person_id; [] if none."""

@@ -53,7 +53,7 @@ def ewm_smooth(series: DataFrame, keys: list[str], order: str, spans: dict[str,
             pdf[out] = ewm_values(values, span)
         return pdf
 
-    grouped = series.groupBy(*keys) if keys else series.groupBy(F.lit(0))
+    grouped = series.groupBy(*keys) if keys else series.groupBy(F.lit("all"))
     return grouped.applyInPandas(smooth, schema=schema)
 
 

@@ -74,4 +74,4 @@ def weekly_polynomial_trend(weekly: DataFrame, degree: int = 4, origin: date = W
         return out
 
     schema = "week_end date, sentiment_trend double, close_trend double"
-    return rows.groupBy(F.lit(0)).applyInPandas(fit, schema=schema)
+    return rows.groupBy(F.lit("all")).applyInPandas(fit, schema=schema)

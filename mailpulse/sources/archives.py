@@ -63,7 +63,10 @@ def message_members(archives: DataFrame, entries: DataFrame, marker: str = MESSA
     """
     kept = entries.where(is_message_member(F.col("entry"), marker))
     joined = kept.join(archives.withColumnRenamed("path", "archive"), "archive", "inner")
-    return joined.dropDuplicates(["archive", "entry"]).withColumn(
+    # Rows equal in (archive, entry) are copies, so a distinct over whole
+    # rows removes them with a hash aggregate (no sort of the contents).
+    distinct = joined.select("archive", "entry", "mailbox", "modified_at", "content").distinct()
+    return distinct.withColumn(
         "message_id", F.concat(file_name(F.col("archive")), F.lit("/"), F.col("entry"))
     )
 
