@@ -30,7 +30,7 @@ STEM_RULES = (
     (r"^(.{3,}?)(?:ies)$", "$1y"),
     (r"^(.{3,}?)(?:sses)$", "$1ss"),
     (r"^(.{3,}?)(?:ing|edly|ed|ly)$", "$1"),
-    (r"^(.{3,}[^s])s$", "$1"),
+    (r"^(.{2,}[^s])s$", "$1"),
 )
 
 

@@ -53,10 +53,12 @@ def decode_text(content: Column) -> Column:
     return normalize_line_ends(F.make_valid_utf8(content.cast("string")))
 
 
-def message_members(archives: DataFrame, entries: DataFrame, marker: str = MESSAGE_FOLDER_MARKER) -> DataFrame:
+def message_members(
+    archives: DataFrame, entries: DataFrame, marker: str = MESSAGE_FOLDER_MARKER, with_write_time: bool = True
+) -> DataFrame:
     """Distinct message members of listed archives, with their mailbox.
 
-    Returns (archive, entry, mailbox, message_id, modified_at, content).  The
+    Returns (archive, entry, mailbox, content, [modified_at,] message_id).  The
     archive listing is tiny and fixed, so the join is planned as a broadcast;
     repeated members are removed by one hash shuffle on (archive, entry),
     which spreads even a very large mailbox over all partitions.
@@ -65,7 +67,8 @@ def message_members(archives: DataFrame, entries: DataFrame, marker: str = MESSA
     joined = kept.join(archives.withColumnRenamed("path", "archive"), "archive", "inner")
     # Rows equal in (archive, entry) are copies, so a distinct over whole
     # rows removes them with a hash aggregate (no sort of the contents).
-    distinct = joined.select("archive", "entry", "mailbox", "modified_at", "content").distinct()
+    cols = ["archive", "entry", "mailbox", "content"] + (["modified_at"] if with_write_time else [])
+    distinct = joined.select(*cols).distinct()
     return distinct.withColumn(
         "message_id", F.concat(file_name(F.col("archive")), F.lit("/"), F.col("entry"))
     )
@@ -73,7 +76,7 @@ def message_members(archives: DataFrame, entries: DataFrame, marker: str = MESSA
 
 def raw_messages(archives: DataFrame, entries: DataFrame, marker: str = MESSAGE_FOLDER_MARKER) -> DataFrame:
     """One raw text row per distinct message member: (mailbox, message_id, text)."""
-    members = message_members(archives, entries, marker)
+    members = message_members(archives, entries, marker, with_write_time=False)
     return members.select("mailbox", "message_id", decode_text(F.col("content")).alias("text"))
 
 
