@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mailpulse.config import MAX_INLINE_ROWS, SPAM_THRESHOLD, SPLIT_SEED, TRAIN_FRACTION
 from mailpulse.functions.text import hash_fraction_below
-from mailpulse.sources.corpus import HAM, SPAM
+from mailpulse.sources.corpus import CORPUS_LOAD_SQL, HAM, SPAM
 
 log = logging.getLogger(__name__)
 
@@ -214,3 +214,55 @@ def hashed_term_frequency(tokens: DataFrame, num_features: int = 2**20) -> DataF
 
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
     return hasher.transform(tokens).select("doc_id", F.size("tokens").alias("n_tokens"), "features")
+
+
+# Tokenising, counting and IDF restated in DuckDB SQL over spam_corpus and
+# stop_words.  RE2 has no back-references, so a punctuation run is spelled
+# out as one alternative per mark.
+CORPUS_TOKENIZE_SQL = f"""
+WITH docs AS ({CORPUS_LOAD_SQL}),
+stops AS (SELECT list(word) AS words FROM stop_words),
+bodies AS (
+    SELECT doc_id, CASE WHEN strpos(text, chr(10)) > 0 THEN substr(text, strpos(text, chr(10)) + 1) END AS body
+    FROM docs
+)
+SELECT
+    doc_id,
+    coalesce(
+        list_filter(
+            string_split(replace(body, chr(10), ' '), ' '),
+            lambda t: length(t) >= 2
+                AND NOT regexp_full_match(t, '[0-9]+')
+                AND NOT regexp_full_match(t, '-+|,+|\\.+|_+|/+|@+|%+|\\$+|!+|\\?+|=+|:+|''+|\\(+|\\)+')
+                AND NOT list_contains(stops.words, t)
+        ),
+        []
+    ) AS tokens
+FROM bodies, stops
+"""
+
+TERM_FREQUENCY_SQL = f"""
+WITH tokens AS ({CORPUS_TOKENIZE_SQL})
+SELECT doc_id, term, count(*) AS tf
+FROM (SELECT doc_id, unnest(tokens) AS term FROM tokens)
+GROUP BY doc_id, term
+"""
+
+IDF_FIT_SQL = f"""
+WITH tf AS ({TERM_FREQUENCY_SQL}),
+n AS (SELECT count(*) AS docs FROM ({CORPUS_LOAD_SQL}))
+SELECT term, count(*) AS df, ln((any_value(n.docs) + 1.0) / (count(*) + 1.0)) AS idf
+FROM tf, n
+GROUP BY term
+"""
+
+TFIDF_TRANSFORM_SQL = f"""
+WITH tf AS ({TERM_FREQUENCY_SQL}), idf AS ({IDF_FIT_SQL})
+SELECT tf.doc_id, tf.term, tf.tf * idf.idf AS weight
+FROM tf JOIN idf USING (term)
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT doc_id, label, CAST(('0x' || substr(md5('11:' || doc_id), 1, 8)) AS UBIGINT) < 0.6 * 4294967296 AS train
+FROM ({CORPUS_LOAD_SQL})
+"""

@@ -116,3 +116,17 @@ def member_audit(archives: DataFrame, entries: DataFrame, marker: str = MESSAGE_
     return listed.join(per_archive, "archive", "left").select(
         "archive", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
+
+
+# The archive listing restated in DuckDB SQL over the archive_files table.
+ARCHIVE_SCAN_SQL = """
+WITH named AS (
+    SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name
+    FROM archive_files
+    WHERE suffix(path, '.zip')
+), stems AS (
+    SELECT path, left(name, length(name) - 4) AS stem FROM named
+)
+SELECT path, CASE WHEN strpos(stem, '_') > 0 THEN split_part(stem, '_', 2) ELSE stem END AS mailbox
+FROM stems
+"""

@@ -20,3 +20,15 @@ def corpus_load(spam_corpus: DataFrame) -> DataFrame:
         F.when(folder == "spam", F.lit(SPAM)).otherwise(F.lit(HAM)).alias("label"),
         "text",
     )
+
+
+# The corpus load restated in DuckDB SQL.
+CORPUS_LOAD_SQL = """
+SELECT
+    path AS doc_id,
+    CAST(CASE WHEN regexp_extract(path, '(?:^|/)(spam|ham)/[^/]*\\.txt$', 1) = 'spam' THEN 0.0 ELSE 1.0 END AS DOUBLE)
+        AS label,
+    text
+FROM spam_corpus
+WHERE regexp_matches(path, '(?:^|/)(spam|ham)/[^/]*\\.txt$')
+"""

@@ -26,3 +26,15 @@ def price_load(stock_prices: DataFrame) -> DataFrame:
 def price_quarantine(stock_prices: DataFrame) -> DataFrame:
     """Rows whose date cannot be read, with the raw value."""
     return stock_prices.where(_parsed_date().isNull()).select(F.col("date").alias("raw_date"), "close")
+
+
+# The price load restated in DuckDB SQL; rows equal in date are copies.
+PRICE_LOAD_SQL = """
+SELECT DISTINCT
+    CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) AS date,
+    CAST(close AS DOUBLE) AS close,
+    CAST(high AS DOUBLE) AS high,
+    CAST(low AS DOUBLE) AS low
+FROM stock_prices
+WHERE try_strptime(trim(date), '%Y-%m-%d') IS NOT NULL
+"""

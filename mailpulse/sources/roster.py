@@ -40,3 +40,14 @@ def report_unmatchable(roster: DataFrame, shown: int = 20) -> int:
         sample = [f"{r.person_id} ({r.full_name!r})" for r in bad.orderBy("person_id").limit(shown).collect()]
         log.warning("%d roster names are not two or three words and never match: %s", n, ", ".join(sample))
     return n
+
+
+# The roster load restated in DuckDB SQL; rows equal in person_id are copies.
+ROSTER_LOAD_SQL = """
+SELECT DISTINCT
+    person_id,
+    full_name,
+    CASE WHEN role IS NULL OR role = '' OR contains(role, 'N/A') THEN NULL ELSE role END AS role,
+    len(string_split(full_name, ' ')) IN (2, 3) AS matchable
+FROM custodians
+"""
