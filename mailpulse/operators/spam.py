@@ -34,11 +34,10 @@ STEM_RULES = (
 )
 
 
-def stop_word_list(stop_words: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[str]:
+def stop_word_list(stop_words: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[str] | None:
+    """The stop words as a list, or None when there are more than ``limit``."""
     words = [r.word for r in stop_words.select("word").limit(limit + 1).collect()]
-    if len(words) > limit:
-        raise ValueError(f"stop word list exceeds {limit} entries")
-    return words
+    return words if len(words) <= limit else None
 
 
 def token_list(text: Column, stop: list[str], skip_first_line: bool) -> Column:
@@ -56,11 +55,33 @@ def token_list(text: Column, stop: list[str], skip_first_line: bool) -> Column:
     return F.coalesce(F.filter(tokens, keep), F.array().cast("array<string>"))
 
 
-def corpus_tokenize(docs: DataFrame, stop_words: DataFrame, skip_first_line: bool = True, key: str = "doc_id") -> DataFrame:
+def drop_stop_words_by_join(listed: DataFrame, stop_words: DataFrame, key: str) -> DataFrame:
+    """Remove stop words from token lists with an anti-join, keeping token order.
+
+    Used when the stop list is too large to inline; each list is rebuilt
+    from its own tokens, so a group is never larger than one document.
+    """
+    tokens = listed.select(key, F.posexplode("tokens").alias("pos", "token"))
+    kept = tokens.join(stop_words.select(F.col("word").alias("token")), "token", "left_anti")
+    lists = kept.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("_t"))
+    rebuilt = F.coalesce(F.transform("_t", lambda t: t["token"]), F.array().cast("array<string>"))
+    return listed.select(key).join(lists, key, "left").select(key, rebuilt.alias("tokens"))
+
+
+def corpus_tokenize(
+    docs: DataFrame,
+    stop_words: DataFrame,
+    skip_first_line: bool = True,
+    key: str = "doc_id",
+    max_inline: int = MAX_INLINE_ROWS,
+) -> DataFrame:
     """(key, tokens) after dropping stop words, punctuation runs, short and numeric tokens."""
-    stop = stop_word_list(stop_words)
+    stop = stop_word_list(stop_words, max_inline)
     text_col = "text" if "text" in docs.columns else "body"
-    return docs.select(key, token_list(F.col(text_col), stop, skip_first_line).alias("tokens"))
+    if stop is not None:
+        return docs.select(key, token_list(F.col(text_col), stop, skip_first_line).alias("tokens"))
+    listed = docs.select(key, token_list(F.col(text_col), [], skip_first_line).alias("tokens"))
+    return drop_stop_words_by_join(listed, stop_words, key)
 
 
 def stem(token: Column) -> Column:

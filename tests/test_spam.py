@@ -55,9 +55,10 @@ def test_corpus_load_labels_by_folder(corpus):
     assert rows == {"c1/spam/1.txt": SPAM, "c1/spam/2.txt": SPAM, "c1/ham/3.txt": HAM, "c1/ham/4.txt": HAM, "c1/ham/5.txt": HAM}
 
 
-def test_tokenize_matches_brute_force(corpus, stop_words):
+@pytest.mark.parametrize("max_inline", [20000, 0])
+def test_tokenize_matches_brute_force(corpus, stop_words, max_inline):
     docs = corpus_load(corpus)
-    got = {r.doc_id: r.tokens for r in spam.corpus_tokenize(docs, stop_words).collect()}
+    got = {r.doc_id: r.tokens for r in spam.corpus_tokenize(docs, stop_words, max_inline=max_inline).collect()}
     for path, text in DOCS[:5]:
         assert got[path] == brute_tokens(text)
 
