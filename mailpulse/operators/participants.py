@@ -64,7 +64,7 @@ class RosterMatcher:
 
     @classmethod
     def build(cls, roster: DataFrame, max_inline: int = MAX_INLINE_ROWS) -> "RosterMatcher":
-        persons = name_parts(roster).orderBy("person_id").limit(max_inline + 1).collect()
+        persons = sorted(name_parts(roster).limit(max_inline + 1).collect(), key=lambda p: p["person_id"])
         return cls(roster, persons if len(persons) <= max_inline else None)
 
     def _literal(self) -> Column:

@@ -22,7 +22,7 @@ from mailpulse.operators.series import complete_pairs as keep_complete, date_ran
 from mailpulse.operators.series import series_extent as extent
 from mailpulse.plans.models import sentence_model_scores
 from mailpulse.plans.study import MailStudy
-from mailpulse.session import fresh_dir
+from mailpulse.session import fresh_dir, work_root
 from mailpulse.sinks import series_files
 from mailpulse.sources import archives as arch
 from mailpulse.sources.corpus import corpus_load as load_corpus
@@ -363,9 +363,15 @@ def train_test_split(spark, data_dir):
 
 
 def _trained(t: MailTables):
+    """The model trained on the 60% split, the split, and the held-out tokens.
+
+    The tokenised corpus is checkpointed once: training makes several passes
+    over it and scoring one more, and tokenising is the costly part.
+    """
+    work_root(t.spark)
     docs = load_corpus(t.spam_corpus)
     split = spam.train_test_split(docs)
-    tokens = spam.corpus_tokenize(docs, t.stop_words)
+    tokens = spam.corpus_tokenize(docs, t.stop_words).checkpoint()
     train = tokens.join(split.where("train").select("doc_id"), "doc_id")
     model = spam.spam_train(train, docs.select("doc_id", "label"))
     test = tokens.join(split.where(~F.col("train")).select("doc_id", "label"), "doc_id")
@@ -377,27 +383,29 @@ def spam_train(spark, data_dir):
     return model.likelihoods()
 
 
-def _test_scores(t: MailTables) -> DataFrame:
-    model, _, test = _trained(t)
-    return spam.spam_score(test.select("doc_id", "tokens"), model).join(test.select("doc_id", "label"), "doc_id").select(
+def _test_scores(model: spam.SpamModel, test: DataFrame) -> DataFrame:
+    scores = spam.spam_score(test.select("doc_id", "tokens"), model)
+    return scores.join(test.select("doc_id", "label"), "doc_id").select(
         "doc_id", "label", "spam_probability", "prediction"
     )
 
 
 def spam_score(spark, data_dir):
-    return _test_scores(_tables(spark, data_dir))
+    model, _, test = _trained(_tables(spark, data_dir))
+    return _test_scores(model, test)
 
 
 def spam_accuracy(spark, data_dir):
-    return spam.spam_accuracy(_test_scores(_tables(spark, data_dir)))
+    model, _, test = _trained(_tables(spark, data_dir))
+    return spam.spam_accuracy(_test_scores(model, test))
 
 
 def spam_model_training(spark, data_dir):
     """Held-out accuracy; the trained model is saved for the spam filter."""
     t = _tables(spark, data_dir)
-    model, split, _ = _trained(t)
+    model, split, test = _trained(t)
     model.save(fresh_dir(spark, "spam_model"))
-    predictions = _test_scores(t).select("doc_id", "prediction")
+    predictions = _test_scores(model, test).select("doc_id", "prediction")
     right = F.when(~F.col("train"), (F.col("prediction") == F.col("label")).cast("double"))
     return split.join(predictions, "doc_id", "left").agg(
         F.count_if("train").alias("n_train"), F.count_if(~F.col("train")).alias("n_test"), F.avg(right).alias("accuracy")

@@ -26,6 +26,9 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder: make it the session's.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

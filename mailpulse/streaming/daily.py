@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.operators.sentiment import Lexicon, score_messages
 from mailpulse.operators.series import daily_price_join, dated
-from mailpulse.streaming.sources import kept, structured_stream
+from mailpulse.streaming.sources import kept, structured_stream, trigger_of
 
 
 def scored_stream(members: DataFrame, archives: DataFrame, roster: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -30,6 +30,7 @@ def start_daily_series(
     prices: DataFrame,
     series_dir: str,
     checkpoint_dir: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     scored = dated(scored_stream(members, archives, roster, lexicon))
     daily = scored.groupBy("date").agg(F.avg("sentiment").alias("sentiment"))
@@ -41,6 +42,6 @@ def start_daily_series(
         daily.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**trigger_of(available_now))
         .start()
     )

@@ -51,3 +51,8 @@ def structured_stream(members: DataFrame, archives: DataFrame, roster: DataFrame
 
 def kept(structured: DataFrame) -> DataFrame:
     return structured.where(F.col("outcome") == KEPT)
+
+
+def trigger_of(available_now: bool, interval: str = "1 minute") -> dict:
+    """Trigger options: process what is there and stop, or run every ``interval``."""
+    return {"availableNow": True} if available_now else {"processingTime": interval}

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.config import SPAM_THRESHOLD
 from mailpulse.operators.spam import SpamModel, spam_filter
-from mailpulse.streaming.sources import kept, structured_stream
+from mailpulse.streaming.sources import kept, structured_stream, trigger_of
 
 
 def start_spam_filter(
@@ -23,6 +23,7 @@ def start_spam_filter(
     model: SpamModel,
     ham_dir: str,
     checkpoint_dir: str,
+    available_now: bool = True,
     threshold: float = SPAM_THRESHOLD,
 ) -> StreamingQuery:
     messages = kept(structured_stream(members, archives, roster)).drop("outcome")
@@ -34,6 +35,6 @@ def start_spam_filter(
     return (
         messages.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**trigger_of(available_now))
         .start()
     )

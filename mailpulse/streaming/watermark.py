@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailpulse.operators.sentiment import Lexicon
 from mailpulse.operators.series import dated
 from mailpulse.streaming.daily import scored_stream
+from mailpulse.streaming.sources import trigger_of
 
 
 def start_late_entry_daily(
@@ -26,6 +27,7 @@ def start_late_entry_daily(
     lexicon: Lexicon,
     out_dir: str,
     checkpoint_dir: str,
+    available_now: bool = True,
     lateness: str = "7 days",
 ) -> StreamingQuery:
     scored = dated(scored_stream(members, archives, roster, lexicon)).withColumn(
@@ -42,6 +44,6 @@ def start_late_entry_daily(
         .format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**trigger_of(available_now))
         .start()
     )
