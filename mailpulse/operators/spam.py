@@ -20,9 +20,6 @@ from mailpulse.sources.corpus import CORPUS_LOAD_SQL, HAM, SPAM
 
 log = logging.getLogger(__name__)
 
-# A token made only of repeats of one of these punctuation marks is dropped.
-PUNCTUATION_RUN = r"^([-,._/@%$!?=:'()])\1*$"
-DIGITS = r"^[0-9]+$"
 
 # Suffix rules of the stemmer, tried in order; the first that applies wins.
 # A rule only fires when at least three characters remain.
@@ -40,19 +37,27 @@ def stop_word_list(stop_words: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[
     return words if len(words) <= limit else None
 
 
+# One whole space-separated token that is always dropped: shorter than two
+# characters, all digits, or a run of one punctuation mark.  The
+# look-arounds pin the match to token boundaries (start, end or a space).
+DROPPED_TOKEN = r"(?<![^ ])(?:[^ ]?|[0-9]+|([-,._/@%$!?=:'()])\1*)(?![^ ])"
+
+
 def token_list(text: Column, stop: list[str], skip_first_line: bool) -> Column:
-    """Kept tokens of a text, in order, repeats kept."""
+    """Kept tokens of a text, in order, repeats kept.
+
+    Tokens dropped for their shape are erased with one regular expression
+    over the whole text before splitting; stop words are then removed with a
+    hash-set membership test.
+    """
     if skip_first_line:
         cut = F.instr(text, "\n")
         text = F.when(cut > 0, text.substr(cut + 1, F.length(text)))
     joined = F.regexp_replace(text, "\n", " ")
-    tokens = F.split(joined, " ")
-
-    def keep(t: Column) -> Column:
-        ok = (F.length(t) >= 2) & ~t.rlike(PUNCTUATION_RUN) & ~t.rlike(DIGITS)
-        return ok & ~t.isin(stop) if stop else ok
-
-    return F.coalesce(F.filter(tokens, keep), F.array().cast("array<string>"))
+    tokens = F.array_remove(F.split(F.regexp_replace(joined, DROPPED_TOKEN, ""), " "), "")
+    if stop:
+        tokens = F.filter(tokens, lambda t: ~t.isin(stop))
+    return F.coalesce(tokens, F.array().cast("array<string>"))
 
 
 def drop_stop_words_by_join(listed: DataFrame, stop_words: DataFrame, key: str) -> DataFrame:
