@@ -60,16 +60,17 @@ def message_members(
 
     Returns (archive, entry, mailbox, content, [modified_at,] message_id).  The
     archive listing is tiny and fixed, so the join is planned as a broadcast;
-    repeated members are removed by one hash shuffle on (archive, entry),
-    which spreads even a very large mailbox over all partitions.
+    repeated members are removed by one shuffle on (archive, entry), which
+    spreads even a very large mailbox over all partitions.
     """
     kept = entries.where(is_message_member(F.col("entry"), marker))
     joined = kept.join(archives.withColumnRenamed("path", "archive"), "archive", "inner")
-    # Rows equal in (archive, entry) are copies, so a distinct over whole
-    # rows removes them with a hash aggregate (no sort of the contents).
+    # De-duplicating on the key (not on whole rows) keeps the contents out of
+    # the grouping, so filters on parsed fields stay above this shuffle and
+    # every message is parsed once, after it.
     cols = ["archive", "entry", "mailbox", "content"] + (["modified_at"] if with_write_time else [])
-    distinct = joined.select(*cols).distinct()
-    return distinct.withColumn(
+    unique = joined.select(*cols).dropDuplicates(["archive", "entry"])
+    return unique.withColumn(
         "message_id", F.concat(file_name(F.col("archive")), F.lit("/"), F.col("entry"))
     )
 
