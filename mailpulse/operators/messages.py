@@ -100,25 +100,48 @@ def structure_messages(
     )
 
 
+def rows_where(df: DataFrame, condition, columns: list) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, emitted by a generator instead of a filter.
+
+    Catalyst pushes a filter below the projection that computes its inputs
+    and copies those expressions into it, so filtering freshly parsed rows
+    on their outcome would run the parser twice per row.  A generator over a
+    one-element array (empty when the condition fails) keeps the parse in a
+    single projection, where common subexpressions are computed once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 @dataclass(frozen=True)
 class Parsed:
-    """Views over a structured message table."""
+    """Views over a structured message table.
+
+    ``computed`` marks a table that is a plan over raw messages rather than a
+    written table; its views are selected with a generator (see
+    ``rows_where``), while a written table is filtered so that the outcome
+    partitions are pruned.
+    """
 
     table: DataFrame
+    computed: bool = False
+
+    def _select(self, condition, columns: list) -> DataFrame:
+        if self.computed:
+            return rows_where(self.table, condition, columns)
+        return self.table.where(condition).select(*columns)
 
     @property
     def messages(self) -> DataFrame:
-        return self.table.where(F.col("outcome") == KEPT).select(*MESSAGE_COLUMNS)
+        return self._select(F.col("outcome") == KEPT, MESSAGE_COLUMNS)
 
     @property
     def rejects(self) -> DataFrame:
-        return self.table.where(F.col("outcome").isin(*REJECT_REASONS)).select(
-            "mailbox", "message_id", F.col("outcome").alias("reject_reason")
-        )
+        columns = ["mailbox", "message_id", F.col("outcome").alias("reject_reason")]
+        return self._select(F.col("outcome").isin(*REJECT_REASONS), columns)
 
 
 def parse_messages(raw: DataFrame, roster: DataFrame, **kwargs) -> Parsed:
-    return Parsed(structure_messages(raw, RosterMatcher.build(roster), **kwargs))
+    return Parsed(structure_messages(raw, RosterMatcher.build(roster), **kwargs), computed=True)
 
 
 def reject_report(raw: DataFrame) -> DataFrame:

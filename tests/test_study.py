@@ -98,3 +98,16 @@ def test_odd_tables_run_through_the_study(spark, odd_dir):
     assert len({r.mailbox for r in report}) == len(report)
     scored = q.score_messages(spark, odd_dir)
     assert scored.select("message_id").distinct().count() == scored.count()
+
+
+def test_lazy_views_equal_written_views(spark, tiny_dir):
+    from mailpulse.plans.study import MailStudy
+    from mailpulse.session import fresh_dir
+
+    t = MailTables(spark, tiny_dir)
+    raw = arch.raw_messages(arch.archive_scan(t.archive_files), t.mail_entries)
+    lazy = msg.parse_messages(raw, roster_load(t.custodians))
+    written = MailStudy(t, fresh_dir(spark, "views-test")).parsed()
+    cols = ["mailbox", "message_id", "sent_at", "subject", "body"]
+    assert rows_of(lazy.messages.select(*cols), "message_id") == rows_of(written.messages.select(*cols), "message_id")
+    assert rows_of(lazy.rejects, "message_id") == rows_of(written.rejects, "message_id")
