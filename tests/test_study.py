@@ -111,3 +111,21 @@ def test_lazy_views_equal_written_views(spark, tiny_dir):
     cols = ["mailbox", "message_id", "sent_at", "subject", "body"]
     assert rows_of(lazy.messages.select(*cols), "message_id") == rows_of(written.messages.select(*cols), "message_id")
     assert rows_of(lazy.rejects, "message_id") == rows_of(written.rejects, "message_id")
+
+
+def test_join_paths_equal_inlined_paths_on_real_tables(spark, tiny_dir):
+    from mailpulse.operators.participants import RosterMatcher, resolve_by_join
+    from mailpulse.operators.sentiment import Lexicon, sentence_score, sentence_split
+
+    t = MailTables(spark, tiny_dir)
+    raw = arch.raw_messages(arch.archive_scan(t.archive_files), t.mail_entries)
+    roster = roster_load(t.custodians)
+    headers = msg.with_headers(raw).select("message_id", "from_value", "to_value", "cc_value", "bcc_value")
+    inline = RosterMatcher.build(roster).resolve(headers).drop("from_value", "to_value", "cc_value", "bcc_value")
+    joined = resolve_by_join(headers, roster).drop("from_value", "to_value", "cc_value", "bcc_value")
+    assert rows_of(inline, "message_id") == rows_of(joined, "message_id")
+
+    sents = sentence_split(msg.parse_messages(raw, roster).messages)
+    a = sentence_score(sents, Lexicon.build(t.sentiment_terms))
+    b = sentence_score(sents, Lexicon.build(t.sentiment_terms, max_inline=0))
+    assert rows_of(a, "message_id", "pos") == rows_of(b, "message_id", "pos")
