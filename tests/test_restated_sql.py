@@ -52,7 +52,7 @@ def duck(tiny_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, tiny_dir, duck, name):
+def test_job_equals_restated_sql(spark, tiny_dir, duck, name):
     job, sql = CASES[name]
     result = job(spark, tiny_dir)
     expected_rel = duck.sql(sql)
