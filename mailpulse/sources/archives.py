@@ -131,3 +131,35 @@ WITH named AS (
 SELECT path, CASE WHEN strpos(stem, '_') > 0 THEN split_part(stem, '_', 2) ELSE stem END AS mailbox
 FROM stems
 """
+
+
+# The member audit restated in DuckDB SQL over archive_files and mail_entries.
+MEMBER_AUDIT_SQL = """
+WITH listed AS (
+    SELECT path AS archive FROM archive_files WHERE suffix(path, '.zip')
+), members AS (
+    SELECT archive, entry, count(*) AS copies, any_value(content) AS content
+    FROM mail_entries
+    GROUP BY archive, entry
+), kinds AS (
+    SELECT
+        archive,
+        contains(entry, 'text_0') AND regexp_matches(entry, '/[0-9]+\\.[0-9]+\\.[A-Za-z0-9_]+\\.txt$') AS m,
+        contains(entry, 'text_0') AND regexp_matches(entry, '/[0-9]+\\.[0-9]+\\.[A-Za-z0-9_]+\\.[0-9]+\\.txt$') AS a,
+        suffix(entry, '/') AS f,
+        copies,
+        content
+    FROM members
+)
+SELECT
+    l.archive,
+    CAST(count(*) FILTER (WHERE m) AS BIGINT) AS messages,
+    CAST(count(*) FILTER (WHERE NOT m AND a) AS BIGINT) AS attachments,
+    CAST(count(*) FILTER (WHERE NOT m AND NOT a AND f) AS BIGINT) AS folders,
+    CAST(count(*) FILTER (WHERE NOT m AND NOT a AND NOT f) AS BIGINT) AS other,
+    CAST(count(*) FILTER (WHERE m AND try(decode(content)) IS NULL) AS BIGINT) AS invalid_utf8,
+    CAST(coalesce(sum(copies - 1), 0) AS BIGINT) AS repeated
+FROM listed l
+LEFT JOIN kinds k ON k.archive = l.archive
+GROUP BY l.archive
+"""

@@ -10,15 +10,23 @@ import pytest
 
 from mailpulse.operators import spam
 from mailpulse.plans import queries as q
-from mailpulse.sources.archives import ARCHIVE_SCAN_SQL
+from mailpulse.sources import archives as arch
+from mailpulse.sources.archives import ARCHIVE_SCAN_SQL, MEMBER_AUDIT_SQL
+from mailpulse.sources.tables import MailTables
 from mailpulse.sources.corpus import CORPUS_LOAD_SQL
 from mailpulse.sources.prices import PRICE_LOAD_SQL
 from mailpulse.sources.roster import ROSTER_LOAD_SQL
 
-TABLES = ["archive_files", "custodians", "stock_prices", "spam_corpus", "stop_words"]
+TABLES = ["archive_files", "mail_entries", "custodians", "stock_prices", "spam_corpus", "stop_words"]
 
 CASES = {
     "archive_scan": (q.archive_scan, ARCHIVE_SCAN_SQL),
+    "member_audit": (
+        lambda spark, d: arch.member_audit(
+            arch.archive_scan(MailTables(spark, d).archive_files), MailTables(spark, d).mail_entries
+        ),
+        MEMBER_AUDIT_SQL,
+    ),
     "roster_load": (q.roster_load, ROSTER_LOAD_SQL),
     "price_load": (q.price_load, PRICE_LOAD_SQL),
     "corpus_load": (q.corpus_load, CORPUS_LOAD_SQL),
