@@ -426,7 +426,7 @@ def _ham(study: MailStudy):
     path = study.path("spam_model")
     model.save(path)
     reloaded = spam.SpamModel.load(study.spark, path)
-    return study._stage("ham", lambda: spam.spam_filter(study.messages(), t.stop_words, reloaded))
+    return study.stage("ham", lambda: spam.spam_filter(study.messages(), t.stop_words, reloaded))
 
 
 def spam_filter_messages(spark, data_dir):
@@ -435,7 +435,7 @@ def spam_filter_messages(spark, data_dir):
     ham = _ham(study)
     before = study.messages().groupBy("mailbox").count().withColumnRenamed("count", "parsed")
     after = ham.groupBy("mailbox").count().withColumnRenamed("count", "ham")
-    study._stage("ham_counts", lambda: before.join(after, "mailbox", "left"))
+    study.stage("ham_counts", lambda: before.join(after, "mailbox", "left"))
     return ham.select("mailbox", "message_id", "spam_probability")
 
 

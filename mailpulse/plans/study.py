@@ -51,7 +51,8 @@ class MailStudy:
     def done(self, name: str) -> bool:
         return self.resume and _exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
-    def _stage(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+    def stage(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+        """The stage table ``name``: written from ``build()`` unless already complete, then read."""
         path = self.path(name)
         if not self.done(name):
             writer = build().write.mode("overwrite")
@@ -89,13 +90,13 @@ class MailStudy:
     def raw(self) -> DataFrame:
         """Raw messages (and the mailboxes list beside them)."""
         self.mailboxes()
-        return self._stage("raw", lambda: raw_messages(self.archives, self.tables.mail_entries))
+        return self.stage("raw", lambda: raw_messages(self.archives, self.tables.mail_entries))
 
     def mailboxes(self) -> DataFrame:
-        return self._stage("mailboxes", lambda: mailbox_list(self.archives))
+        return self.stage("mailboxes", lambda: mailbox_list(self.archives))
 
     def audit(self) -> DataFrame:
-        return self._stage("audit", lambda: member_audit(self.archives, self.tables.mail_entries))
+        return self.stage("audit", lambda: member_audit(self.archives, self.tables.mail_entries))
 
     def parsed(self) -> Parsed:
         """All raw messages with parse outcome, written partitioned by outcome."""
@@ -103,7 +104,7 @@ class MailStudy:
         fresh = not self.done("parsed")
         if fresh:
             report_unmatchable(self.roster)
-        table = self._stage(
+        table = self.stage(
             "parsed", lambda: structure_messages(raw, RosterMatcher.build(self.roster)), partition_by=["outcome"]
         )
         if fresh:
@@ -123,10 +124,10 @@ class MailStudy:
         return self.parsed().rejects
 
     def scored(self) -> DataFrame:
-        return self._stage("scored", lambda: score_messages(self.messages(), self.lexicon))
+        return self.stage("scored", lambda: score_messages(self.messages(), self.lexicon))
 
     def overall_series(self) -> DataFrame:
-        series = self._stage("series", lambda: daily_price_join(daily_sentiment(self.scored()), self.prices))
+        series = self.stage("series", lambda: daily_price_join(daily_sentiment(self.scored()), self.prices))
         self._export("series_json", lambda p: series_files.series_export(series, p))
         return series
 
@@ -135,12 +136,12 @@ class MailStudy:
             daily = mailbox_daily_sentiment(self.scored())
             return mailbox_price_join(daily, self.mailboxes(), self.prices)
 
-        series = self._stage("mailbox_series", build)
+        series = self.stage("mailbox_series", build)
         self._export("mailbox_series_json", lambda p: series_files.mailbox_series_export(series, p))
         return series
 
     def correlations(self) -> DataFrame:
-        ranked = self._stage("correlations", lambda: correlation_report(self.mailbox_series(), self.mailboxes()))
+        ranked = self.stage("correlations", lambda: correlation_report(self.mailbox_series(), self.mailboxes()))
         self._export("correlations_json", lambda p: series_files.correlation_export(ranked, p))
         return ranked
 
