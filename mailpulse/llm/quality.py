@@ -88,29 +88,34 @@ def _learn(texts: list[pa.Array], labels: np.ndarray, how: Training) -> np.ndarr
 
 
 def train(rows: DataFrame, how: Training = Training()) -> QualityModel:
-    """Fit on ``text, label`` rows (1: good).
+    """Fit on ``doc_id, text, label`` rows (1: good).
 
-    The driver receives one weight vector per shard, whatever the corpus size.
-    Without any row the model scores 0.5 throughout.
+    Shards are groups of a fixed number, so the model does not depend on how
+    Spark deals out its tasks.  The driver receives one row for each weight
+    that is not zero, ``2 ** bits`` at most.  Without any row the model scores
+    0.5 throughout.
     """
+    size = 1 << how.bits
 
-    def shard(batches):
-        texts, labels = [], []
-        for batch in batches:
-            texts.append(batch.column("text"))
-            labels.append(batch.column("label").to_numpy(zero_copy_only=False))
-        if labels:
-            fitted = _learn(texts, np.concatenate(labels), how)
-            yield pa.record_batch({"weights": pa.array([fitted.tobytes()], pa.binary())})
+    def shard(group: pa.Table) -> pa.Table:
+        labels = group.column("label").to_numpy()
+        fitted = _learn([group.column("text").combine_chunks()], labels, how)
+        kept = np.append(np.flatnonzero(fitted[:-1]), size)
+        return pa.table({"bucket": pa.array(kept), "weight": pa.array(fitted[kept])})
 
     fitted = (
-        rows.select("text", "label")
-        .repartition(how.shards, F.xxhash64("text"))
-        .mapInArrow(shard, "weights binary")
+        rows.select("text", "label", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(how.shards)).alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(shard, "bucket long, weight double")
+        .groupBy("bucket")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("shards"))
         .collect()
     )
-    total = sum((np.frombuffer(r.weights) for r in fitted), np.zeros((1 << how.bits) + 1))
-    return QualityModel(total / max(1, len(fitted)))
+    weights = np.zeros(size + 1)
+    shards = max((r.shards for r in fitted if r.bucket == size), default=1)
+    for r in fitted:
+        weights[r.bucket] = r.weight / shards
+    return QualityModel(weights)
 
 
 def quality_score(model: QualityModel, text: Column) -> Column:
