@@ -179,21 +179,22 @@ def nearest(index: ExampleIndex, term: np.ndarray, weight: np.ndarray, k: int):
         bound[index.block[part]] += w * index.block_max[part]
     order = np.argsort(-bound, kind="stable")
     order = order[bound[order] > 0]
-    best, cosine, least, step = np.zeros(0, int), np.zeros(0), 0.0, 8
-    for a in range(0, len(order), step):
+    best, cosine, least, a, step = np.zeros(0, int), np.zeros(0), 0.0, 0, 8
+    while a < len(order):
         opened = order[a : a + step]
         if len(best) == k and bound[opened[0]] < least - 1e-9:
             break
-        scores = np.zeros(len(opened) * BLOCK)
+        a, step = a + step, 2 * step
+        is_open = np.zeros(n_blocks, dtype=bool)
+        is_open[opened] = True
+        scores = np.zeros(n_blocks * BLOCK)
         for t, w in zip(term, weight, strict=True):
             part = slice(index.first[t], index.first[t + 1])
             posted = index.example[part]
-            for i, b in enumerate(opened):
-                x, y = np.searchsorted(posted, (b * BLOCK, (b + 1) * BLOCK))
-                scores[posted[x:y] - b * BLOCK + i * BLOCK] += w * index.weight[part][x:y]
-        hit = np.flatnonzero(scores > 0)
-        best = np.concatenate([best, opened[hit // BLOCK] * BLOCK + hit % BLOCK])
-        cosine = np.concatenate([cosine, scores[hit]])
+            hit = is_open[posted // BLOCK]
+            scores[posted[hit]] += w * index.weight[part][hit]
+        hit = np.flatnonzero(scores)
+        best, cosine = np.concatenate([best, hit]), np.concatenate([cosine, scores[hit]])
         top = np.lexsort((best, -np.round(cosine, 12)))[:k]
         best, cosine = best[top], cosine[top]
         least = cosine[-1] if len(best) == k else 0.0
