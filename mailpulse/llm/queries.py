@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mailpulse.llm.decontamination import benchmark_overlaps, contaminated
+from mailpulse.llm.licenses import scan_licenses, summarise_notices
 from mailpulse.llm.quality import classify_quality
+from mailpulse.llm.simhash import near_duplicates
 from mailpulse.llm.toxicity import classify_toxicity
 from mailpulse.sources.tables import read_table
 
@@ -21,3 +25,20 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_toxicity(docs, labels).select(
         "doc_id", "held_out", "score", "predicted", "evidence"
     )
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licence notices each document carries."""
+    return summarise_notices(scan_licenses(read_table(spark, data_dir, "documents")))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return contaminated(benchmark_overlaps(docs, benchmark))
+
+
+def simhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by SimHash."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
