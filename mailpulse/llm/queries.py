@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from mailpulse.llm.decontamination import benchmark_overlaps, contaminated
 from mailpulse.llm.licenses import scan_licenses, summarise_notices
+from mailpulse.llm.neighbours import nearest_neighbours
 from mailpulse.llm.quality import classify_quality
+from mailpulse.llm.repeats import remove_repeats
 from mailpulse.llm.simhash import near_duplicates
 from mailpulse.llm.toxicity import classify_toxicity
 from mailpulse.sources.tables import read_table
@@ -42,3 +44,14 @@ def simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier, as counts and a digest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
