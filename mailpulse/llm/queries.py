@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailpulse.llm.decontamination import benchmark_overlaps, contaminated
 from mailpulse.llm.licenses import scan_licenses, summarise_notices
 from mailpulse.llm.neighbours import nearest_neighbours
+from mailpulse.llm.pii import describe, find_personal_data
 from mailpulse.llm.quality import classify_quality
 from mailpulse.llm.repeats import remove_repeats
 from mailpulse.llm.simhash import near_duplicates
@@ -55,3 +56,15 @@ def repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"), "doc_id")
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(describe(F.col("base")), 256).alias("base_sha256"),
+        describe(F.col("spans")).alias("spans"),
+    )
