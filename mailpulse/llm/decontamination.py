@@ -87,3 +87,9 @@ def contaminated(overlaps: DataFrame) -> DataFrame:
         F.max("matched").alias("matched"),
         F.max("share").alias("share"),
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark item; rows without an id stay."""
+    leaks = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

@@ -219,3 +219,12 @@ def redact(text: Column, spans: Column) -> Column:
     rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start, s.end, s.kind)))
     return F.when(F.size(spans) > 0, F.aggregate(ordered, start, put, rest)).otherwise(text)
+
+
+def redact_personal_data(docs: DataFrame) -> DataFrame:
+    """The same rows and columns with personal data replaced in ``text``, and ``n_chars`` to match."""
+    found = find_personal_data(docs.select(F.struct("*").alias("doc"), "text"), "doc")
+    text = F.when(F.col("doc.text").isNotNull(), redact(F.col("text"), F.col("spans")))
+    found = found.select("doc", text.alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return found.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

@@ -152,3 +152,9 @@ def classify_quality(
         .withColumn("score", quality_score(model, F.col("text")))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> DataFrame:
+    """The documents that score 0.5 or more, learnt from all labelled ones."""
+    rows = labelled.training_rows(docs, labels, "quality", F.lit(True), how.max_rows)
+    return docs.where(quality_score(train(rows, how), F.col("text")) >= 0.5)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailpulse.llm.decontamination import benchmark_overlaps, contaminated
 from mailpulse.llm.licenses import scan_licenses, summarise_notices
+from mailpulse.llm.mixing import mix_corpus
 from mailpulse.llm.neighbours import nearest_neighbours
 from mailpulse.llm.pii import describe, find_personal_data
 from mailpulse.llm.quality import classify_quality
@@ -68,3 +69,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(describe(F.col("base")), 256).alias("base_sha256"),
         describe(F.col("spans")).alias("spans"),
     )
+
+
+def mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of the documents mixed to tempered source, language and topic weights."""
+    return mix_corpus(read_table(spark, data_dir, "documents"))

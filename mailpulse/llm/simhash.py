@@ -120,3 +120,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     named = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = classes.join(named, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """The document of the smallest id of every group, in all its rows; rows without an id stay."""
+    others = near_duplicates(docs, shingle, radius).where("doc_id != component_id")
+    return docs.join(others.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
