@@ -41,7 +41,7 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
     return sums.select("value", (F.col("part") / total).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 50) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.005, most_rounds: int = 50) -> DataFrame:
     """Add ``weight`` to cells with ``tokens``, so that totals by each dimension meet its targets.
 
     Stops when no weight changes by more than ``tolerance`` of itself, or after
