@@ -24,10 +24,10 @@ ORIGINAL_MARKER = r">?\s? -----Original Message-----"
 FORWARD_SUBJECT = r"^(FW|Fw): "
 
 # Header-like labels left inside bodies; each counts only when followed by a
-# whitespace character.  An optional ">" and one non-newline whitespace
+# whitespace character of the same line.  An optional ">" and one non-newline whitespace
 # character before the label are erased with it.
 INLINE_LABELS = ("From", "To", "Cc", "cc", "Bcc", "bcc", "Subject", "Sent", "Sent by")
-INLINE_HEADER = r">?[ \t\x0B\f\r]?(?:" + "|".join(INLINE_LABELS) + r"):(?=\s)[^\n]*"
+INLINE_HEADER = r">?[ \t\x0B\f\r]?(?:" + "|".join(INLINE_LABELS) + r"):(?=[ \t\x0B\f\r])[^\n]*"
 
 
 def footer_strip(body: Column, marker: str = FOOTER_MARKER) -> Column:

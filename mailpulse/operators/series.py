@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from mailpulse.config import SERIES_FIRST_DAY, SERIES_LAST_DAY
 from mailpulse.functions.dates import utc_day
 
-# A daily series has one row per calendar day, so a price table is bounded by
-# the calendar; this many rows is over 250 years of trading days.
-MAX_PRICE_DAYS = 100_000
-
 
 def dated(scored: DataFrame, first: date = SERIES_FIRST_DAY, last: date = SERIES_LAST_DAY) -> DataFrame:
     """Scored messages with their UTC ``date``, inside [first, last]."""
@@ -41,21 +37,13 @@ def daily_price_join(daily: DataFrame, prices: DataFrame) -> DataFrame:
     return daily.join(prices, "date", "full").select("date", "sentiment", "close", "high", "low")
 
 
-def check_price_days(prices: DataFrame, limit: int = MAX_PRICE_DAYS) -> None:
-    n = prices.count()
-    if n > limit:
-        raise ValueError(f"price table has {n} rows; one row per trading day was expected")
-
-
 def mailbox_price_join(daily: DataFrame, mailboxes: DataFrame, prices: DataFrame) -> DataFrame:
     """Per mailbox, the union of all trading days and the days it has mail.
 
-    The result holds one row per mailbox and trading day by definition, so
-    the calendar-bounded price table is broadcast to every mailbox (its size
-    is checked first), then the mailbox means are joined on (mailbox, date).
+    The result holds one row per mailbox and trading day by definition; the
+    mailbox means are joined to that grid on (mailbox, date).
     """
-    check_price_days(prices)
-    grid = mailboxes.select("mailbox").crossJoin(F.broadcast(prices))
+    grid = mailboxes.select("mailbox").crossJoin(prices)
     return grid.join(daily, ["mailbox", "date"], "full").select(
         "mailbox", "date", "sentiment", "close", "high", "low"
     )
@@ -78,3 +66,21 @@ def series_extent(pairs: DataFrame) -> DataFrame:
         F.min("sentiment").alias("min_sentiment"),
         F.max("sentiment").alias("max_sentiment"),
     )
+
+
+def person_price_join(scored: DataFrame, persons: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per person, the daily mean sentiment of the messages they sent, with prices.
+
+    A message counts for each of its senders, and once for every mailbox that
+    holds a copy.  Each person gets all price dates and the days they wrote on.
+    """
+    senders = F.explode(F.array_distinct(F.transform("senders", lambda p: p["person_id"])))
+    daily = dated(scored).select(senders.alias("person_id"), "date", "sentiment")
+    daily = daily.groupBy("person_id", "date").agg(F.avg("sentiment").alias("sentiment"))
+    wanted = persons.select("person_id").crossJoin(prices.select("date"))
+    days = wanted.union(daily.select("person_id", "date")).distinct()
+    return (
+        days.join(daily, ["person_id", "date"], "left")
+        .join(prices, "date", "left")
+        .select("person_id", "date", "sentiment", "close", "high", "low")
+    )

@@ -32,6 +32,14 @@ def weekly_resample(daily: DataFrame, columns=("sentiment", "close")) -> DataFra
     return weeks.join(weekly, "week_end", "left").select("week_end", *columns)
 
 
+def mailbox_weekly(series: DataFrame) -> DataFrame:
+    """(mailbox, week_end, sentiment, close): means over the days of each week in the study window."""
+    weekly = series.groupBy("mailbox", week_end(F.col("date")).alias("week_end")).agg(
+        F.avg("sentiment").alias("sentiment"), F.avg("close").alias("close")
+    )
+    return weekly_window(weekly)
+
+
 def weekly_window(weekly: DataFrame, first: date = WEEK_ZERO, last: date = LAST_WEEK) -> DataFrame:
     return weekly.where(F.col("week_end").between(F.lit(first), F.lit(last)))
 

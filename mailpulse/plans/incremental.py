@@ -27,8 +27,11 @@ def merge_members(
     entries: DataFrame,
     roster: DataFrame,
     lexicon: Lexicon,
-    version: str | None = None,
 ) -> DataFrame:
-    """Upsert one batch of members into the scored table; returns the new version."""
-    upsert(spark, table_path, scored_members(archives, entries, roster, lexicon), "message_id", version)
+    """Upsert one batch of members into the scored table; returns the new version.
+
+    A member that is now rejected or too short takes its earlier row with it.
+    """
+    scored = scored_members(archives, entries, roster, lexicon)
+    upsert(spark, table_path, scored, "message_id", replaced=raw_messages(archives, entries))
     return read_current(spark, table_path)

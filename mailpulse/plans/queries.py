@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from mailpulse import config
 from mailpulse.operators import messages as msg
 from mailpulse.operators import reports, sketches, smoothing, spam, stats, weekly
-from mailpulse.operators.participants import RosterMatcher
+from mailpulse.operators.ranking import global_rank
 from mailpulse.operators.sentiment import Lexicon, polarity_vote as vote, sentence_score as score_sentences
 from mailpulse.operators.sentiment import score_messages as score, sentence_split as split_sentences
-from mailpulse.operators.series import complete_pairs as keep_complete, date_range_filter
+from mailpulse.operators.series import complete_pairs as keep_complete, date_range_filter, person_price_join
 from mailpulse.operators.series import series_extent as extent
 from mailpulse.plans.models import sentence_model_scores
 from mailpulse.plans.study import MailStudy
@@ -240,8 +240,7 @@ def overall_smoothed_series(spark, data_dir):
     return _overall_smoothed(_study(spark, data_dir, "overall_smoothed_series"))
 
 
-def mailbox_smoothed_series(spark, data_dir):
-    study = _study(spark, data_dir, "mailbox_smoothed_series")
+def _mailbox_smoothed(study: MailStudy) -> DataFrame:
     window = date_range_filter(study.mailbox_series(), config.STATS_FIRST_DAY, config.STATS_LAST_DAY)
     filled = smoothing.linear_interpolate(window, ["mailbox"], "date", "close", "close_filled")
     spans = {"sentiment_smooth": ("sentiment", config.MAILBOX_SENTIMENT_SPAN)}
@@ -249,6 +248,33 @@ def mailbox_smoothed_series(spark, data_dir):
     return smoothed.select("mailbox", "date", "close_filled", "sentiment_smooth")
 
 
+def mailbox_smoothed_series(spark, data_dir):
+    return _mailbox_smoothed(_study(spark, data_dir, "mailbox_smoothed_series"))
+
+
+def mailbox_smoothed_correlation(spark, data_dir):
+    """Mailboxes ranked by how their smoothed sentiment follows the gap-filled close."""
+    study = _study(spark, data_dir, "mailbox_smoothed_correlation")
+    found = stats.grouped_correlation(
+        _mailbox_smoothed(study), study.mailboxes(), "close_filled", "sentiment_smooth"
+    )
+    order = [F.desc_nulls_last(F.round("correlation", 9)), F.asc("mailbox")]
+    return global_rank(found, order).select("rank", "mailbox", "correlation", "points")
+
+
+def mailbox_weekly_correlation(spark, data_dir):
+    """How each mailbox's weekly mean sentiment follows the weekly mean close."""
+    study = _study(spark, data_dir, "mailbox_weekly_correlation")
+    by_week = weekly.mailbox_weekly(study.mailbox_series())
+    return stats.grouped_correlation(by_week, study.mailboxes(), "close", "sentiment")
+
+
+def person_daily_sentiment(spark, data_dir):
+    """The daily mean sentiment of what each roster person sent, beside the day's prices."""
+    study = _study(spark, data_dir, "person_daily_sentiment")
+    return person_price_join(study.scored(), study.roster, study.prices)
+
+
 def smoothed_overall_correlation(spark, data_dir):
     smoothed = _overall_smoothed(_study(spark, data_dir, "smoothed_overall_correlation"))
     return stats.series_correlation(smoothed, "close_smooth", "sentiment_smooth")
@@ -461,7 +487,8 @@ def ham_correlation_report(spark, data_dir):
 def _member_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from mailpulse.streaming.sources import member_stream
 
-    return member_stream(spark, data_dir, glob_filter="mail_entries.parquet")
+    # The table may be one file or a folder of part files; only a pattern matches both.
+    return member_stream(spark, f"{data_dir.rstrip('/')}/mail_entries.parque[t]")
 
 
 def incremental_mail_ingest(spark, data_dir):

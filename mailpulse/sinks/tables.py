@@ -16,40 +16,40 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path)
 
 
-def upsert(spark: SparkSession, table_path: str, updates: DataFrame, key: str, version_name: str | None = None) -> str:
+def upsert(spark: SparkSession, table_path: str, updates: DataFrame, key: str, replaced: DataFrame | None = None) -> str:
     """Merge ``updates`` into the Parquet table at ``table_path`` keyed by ``key``.
 
     Rows of ``updates`` replace earlier rows with the same key; a key repeated
-    inside ``updates`` keeps one of its (identical) rows.  The merged table is
-    written as a new version folder, and a pointer file is switched to it
-    only after the write succeeded, so a failed merge leaves the previous
-    version readable.  Returns the path of the new version.
+    inside ``updates`` keeps one of its (identical) rows.  ``replaced`` may
+    name more keys whose earlier rows go.  The merged table is a new, numbered
+    version folder.  Readers take the newest that Spark marked as complete, so
+    a merge that stops at any point leaves the previous version in place.
+    Returns the path of the new version.
     """
-    current = current_version(spark, table_path)
+    versions = _complete_versions(spark, table_path)
     fresh = updates.dropDuplicates([key])
-    if current is not None:
-        old = spark.read.parquet(current)
-        merged = old.join(fresh.select(key), key, "left_anti").unionByName(fresh)
-    else:
-        merged = fresh
-    target = f"{table_path}/v-{version_name or uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{table_path}/_current"
-    )
+    merged = fresh
+    if versions:
+        gone = fresh.select(key) if replaced is None else fresh.select(key).union(replaced.select(key))
+        merged = spark.read.parquet(versions[-1]).join(gone, key, "left_anti").unionByName(fresh)
+    number = int(versions[-1].rsplit("/v-", 1)[1].split("-")[0]) + 1 if versions else 1
+    target = f"{table_path}/v-{number:012d}-{uuid.uuid4().hex}"
+    merged.write.parquet(target)
     return target
 
 
-def current_version(spark: SparkSession, table_path: str) -> str | None:
-    try:
-        row = spark.read.text(f"{table_path}/_current").first()
-    except Exception:  # no version written yet
-        return None
-    return row.value if row else None
+def _complete_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Version folders with a success marker, oldest first; none if the table does not exist."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(table_path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(hadoop(table_path)):
+        return []
+    marked = files.globStatus(hadoop(f"{table_path}/v-*/_SUCCESS"))
+    return sorted(str(s.getPath().getParent().toString()) for s in marked)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    path = current_version(spark, table_path)
-    if path is None:
+    versions = _complete_versions(spark, table_path)
+    if not versions:
         raise FileNotFoundError(f"no table at {table_path}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(versions[-1])

@@ -32,13 +32,11 @@ def unmatchable(roster: DataFrame) -> DataFrame:
     return roster.where(~F.col("matchable")).select("person_id", "full_name")
 
 
-def report_unmatchable(roster: DataFrame, shown: int = 20) -> int:
-    """Log persons with unusable names; returns how many there are."""
-    bad = unmatchable(roster)
-    n = bad.count()
-    if n:
-        sample = [f"{r.person_id} ({r.full_name!r})" for r in bad.orderBy("person_id").limit(shown).collect()]
-        log.warning("%d roster names are not two or three words and never match: %s", n, ", ".join(sample))
+def report_unmatchable(roster: DataFrame) -> int:
+    """Log every person with an unusable name; returns how many there are."""
+    n = 0
+    for n, person in enumerate(unmatchable(roster).orderBy("person_id").toLocalIterator(), 1):
+        log.warning("%s (%r) is not a name of two or three words and never matches", *person)
     return n
 
 

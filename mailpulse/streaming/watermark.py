@@ -1,23 +1,25 @@
 """Per-mailbox daily sentiment over a stream, finalised after a lateness bound.
 
-Event time is the message's UTC day.  Members arrive roughly in the order
-they were written, so the watermark (latest day seen minus the bound)
-follows write time: a day is final once mail written ``lateness`` after it
-has been seen, its row is appended to the output exactly once, and members
-arriving for a finalised day are dropped.  State is one entry per open
-(mailbox, day).
+A member is late when it was written more than ``lateness_days`` after its
+message's UTC day ended.  That depends on the member alone, so every run drops
+the same ones.  A day closes at its end plus the bound; its row is appended
+once, when days that close a further bound and a day later have been seen.
+Members come in the order they were written, so by then none that counts is
+outstanding.  State is one entry per open (mailbox, day).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailpulse.operators.sentiment import Lexicon
+from mailpulse.functions.dates import parse_mail_date, utc_day
+from mailpulse.operators.messages import structure_messages, with_headers
+from mailpulse.operators.participants import RosterMatcher
+from mailpulse.operators.sentiment import Lexicon, score_messages
 from mailpulse.operators.series import dated
-from mailpulse.streaming.daily import scored_stream
-from mailpulse.streaming.sources import trigger_of
+from mailpulse.streaming.sources import kept, trigger_of, unique_raw_stream
 
 
 def start_late_entry_daily(
@@ -28,14 +30,20 @@ def start_late_entry_daily(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    lateness: str = "7 days",
+    lateness_days: int = 7,
 ) -> StreamingQuery:
-    scored = dated(scored_stream(members, archives, roster, lexicon)).withColumn(
-        "day_start", F.to_timestamp(F.col("date"))
-    )
+
+    def closes(day: Column) -> Column:
+        return F.timestamp_seconds(F.unix_date(F.date_add(day, 1 + lateness_days)).cast("long") * 86_400)
+
+    raw = unique_raw_stream(members, archives)
+    day = utc_day(parse_mail_date(F.col("date_value")))
+    on_time = with_headers(raw).where(F.col("modified_at") <= closes(day)).select(*raw.columns)
+    parsed = kept(structure_messages(on_time, RosterMatcher.build(roster)))
+    scored = dated(score_messages(parsed, lexicon)).withColumn("closes_at", closes(F.col("date")))
     daily = (
-        scored.withWatermark("day_start", lateness)
-        .groupBy("mailbox", "day_start", "date")
+        scored.withWatermark("closes_at", f"{lateness_days + 1} days")
+        .groupBy("mailbox", "closes_at", "date")
         .agg(F.avg("sentiment").alias("sentiment"), F.count(F.lit(1)).alias("messages"))
         .select("mailbox", "date", "sentiment", "messages")
     )

@@ -97,8 +97,8 @@ def test_correlation_export_round_trip(spark, tmp_path):
 def test_upsert_replaces_by_key(spark, tmp_path):
     table = str(tmp_path / "t")
     first = spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int")
-    tables.upsert(spark, table, first, "k", "0001")
+    tables.upsert(spark, table, first, "k")
     second = spark.createDataFrame([("k2", 20), ("k3", 30), ("k3", 30)], "k string, v int")
-    tables.upsert(spark, table, second, "k", "0002")
+    tables.upsert(spark, table, second, "k")
     got = sorted(tuple(r) for r in tables.read_current(spark, table).collect())
     assert got == [("k1", 1), ("k2", 20), ("k3", 30)]
