@@ -215,7 +215,7 @@ def toxicity(index: ExampleIndex, text: Column, how: Settings = Settings()) -> C
         row, term, count = _term_counts(column, index.terms)
         seen: dict[bytes, tuple[float, list[int]]] = {}
         at = np.flatnonzero(np.diff(row, prepend=-1))
-        for a, b in zip(at, np.append(at[1:], len(row)), strict=True):
+        for a, b in zip(at, np.append(at, len(row))[1:], strict=True):
             key = term[a:b].tobytes() + count[a:b].tobytes()
             if key not in seen:
                 weight = (1 + np.log(count[a:b])) * index.idf[term[a:b]]
