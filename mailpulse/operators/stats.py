@@ -46,18 +46,19 @@ def correlation_report(series: DataFrame, mailboxes: DataFrame) -> DataFrame:
     return correlation_rank(mailbox_correlation(series, mailboxes))
 
 
-def grouped_correlation(series: DataFrame, mailboxes: DataFrame, x: str, y: str) -> DataFrame:
-    """(mailbox, correlation, points) of two columns, for every mailbox.
+def grouped_correlation(series: DataFrame, groups: DataFrame, x: str, y: str) -> DataFrame:
+    """(group columns, correlation, points) of two columns, for every row of ``groups``.
 
     A column whose values differ by less than 1e-9 has no correlation: what
     spread it shows is rounding.
     """
+    keys = groups.columns
     pairs = series.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     varies = [F.max(c) - F.min(c) >= 1e-9 for c in (x, y)]
-    per = pairs.groupBy("mailbox").agg(
+    per = pairs.groupBy(*keys).agg(
         F.when(varies[0] & varies[1], pearson(x, y)).alias("correlation"), F.count("*").alias("points")
     )
-    return mailboxes.select("mailbox").join(per, "mailbox", "left").fillna(0, ["points"])
+    return groups.join(per, keys, "left").fillna(0, ["points"])
 
 
 def series_correlation(df: DataFrame, x: str, y: str) -> DataFrame:

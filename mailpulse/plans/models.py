@@ -1,47 +1,50 @@
-"""Scoring sentences with a trained Spark ML model instead of the word list.
+"""Scoring sentences with a model learnt from human labels instead of the word list.
 
-Any ``PipelineModel`` that reads a ``sentence`` column and writes a
-``prediction`` column can stand in for the word-list scorer; its prediction
-is clamped to the 0-4 class range.  ``train_sentence_model`` fits such a
-pipeline (tokenizer, hashed counts, multinomial naive Bayes) on sentences
-whose classes are known, for example classes given by the word list.
+Tone adds up over the words of a sentence, and ``not`` turns the word after
+it.  The model is therefore a linear regression on word counts in which a
+negated word is a word of its own; its value is rounded to the nearest class.
+Any saved ``PipelineModel`` that reads ``sentence`` and writes ``prediction``
+can take its place.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailpulse.config import MAX_CLASS, MIN_CLASS
+from mailpulse.config import MAX_CLASS, MIN_CLASS, SPLIT_SEED, TRAIN_FRACTION
 from mailpulse.functions.text import hash_fraction_below
-from mailpulse.operators.sentiment import Lexicon, sentence_score
 
+JOIN_NEGATED = r"SELECT *, regexp_replace(lower(sentence), r'\bnot ([a-z]+)', 'not_$1') AS joined FROM __THIS__"
 
-def train_sentence_model(labelled: DataFrame, num_features: int = 2**18) -> PipelineModel:
-    """Fit tokenizer + hashed term counts + naive Bayes on (sentence, label)."""
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="sentence", outputCol="words", pattern="[^a-z]+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
-            NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
-        ]
-    )
-    return pipeline.fit(labelled)
 
+def labelled_sentences(sentence_labels: DataFrame) -> DataFrame:
+    """Sentences with an agreed class, and whether each is for training."""
+    agreed = sentence_labels.where(F.col("label").between(MIN_CLASS, MAX_CLASS))
+    return agreed.withColumn("train", hash_fraction_below(F.col("sentence_id"), SPLIT_SEED, TRAIN_FRACTION))
+
+
+def train_sentence_model(labelled: DataFrame, num_features: int = 2**16, penalty: float = 0.001) -> PipelineModel:
+    """Fit the model on (sentence, label)."""
+    stages = [
+        SQLTransformer(statement=JOIN_NEGATED),
+        RegexTokenizer(inputCol="joined", outputCol="words", pattern="[a-z_]+", gaps=False),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
+        LinearRegression(regParam=penalty, solver="l-bfgs", standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(labelled.select("sentence", F.col("label").cast("double").alias("label")))
 
-def score_with_model(sentences: DataFrame, model: PipelineModel) -> DataFrame:
-    """(message_id, pos, score) with score = the model's class, clamped to 0..4."""
-    predicted = model.transform(sentences.select("message_id", "pos", "sentence"))
-    klass = F.least(F.greatest(F.round("prediction").cast("int"), F.lit(MIN_CLASS)), F.lit(MAX_CLASS))
-    return predicted.select("message_id", "pos", klass.alias("score"))
 
+def saved_sentence_model(labelled: DataFrame, path: str) -> PipelineModel:
+    """Train on the training rows, save the model at ``path`` and load it from there."""
+    train_sentence_model(labelled.where("train")).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
-def sentence_model_scores(sentences: DataFrame, lexicon: Lexicon, train_fraction: float = 0.5) -> DataFrame:
-    """Train on a hashed half of the sentences labelled by the word list, score them all."""
-    labelled = sentence_score(sentences, lexicon).join(sentences, ["message_id", "pos"])
-    pick = hash_fraction_below(F.concat_ws(":", "message_id", F.col("pos").cast("string")), 7, train_fraction)
-    training = labelled.where(pick).select("sentence", F.col("score").cast("double").alias("label"))
-    return score_with_model(sentences, train_sentence_model(training))
+
+def score_with_model(sentences: DataFrame, model: PipelineModel) -> DataFrame:
+    """``sentences`` with the model's class from 0 to 4 as ``score``."""
+    klass = F.least(F.greatest(F.round("prediction").cast("int"), F.lit(MIN_CLASS)), F.lit(MAX_CLASS))
+    return model.transform(sentences).select(*sentences.columns, klass.alias("score"))

@@ -9,18 +9,21 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse import config
 from mailpulse.operators import messages as msg
-from mailpulse.operators import reports, sketches, smoothing, spam, stats, weekly
+from mailpulse.operators import reports, sketches, smoothing, spam, stats, studies, weekly
 from mailpulse.operators.ranking import global_rank
 from mailpulse.operators.sentiment import Lexicon, polarity_vote as vote, sentence_score as score_sentences
 from mailpulse.operators.sentiment import score_messages as score, sentence_split as split_sentences
-from mailpulse.operators.series import complete_pairs as keep_complete, date_range_filter, person_price_join
+from mailpulse.operators.series import complete_pairs as keep_complete, daily_sentiment, date_range_filter
+from mailpulse.operators.series import mailbox_daily_sentiment, mailbox_price_join, person_price_join
 from mailpulse.operators.series import series_extent as extent
-from mailpulse.plans.models import sentence_model_scores
+from mailpulse.plans.models import labelled_sentences, saved_sentence_model, score_with_model
 from mailpulse.plans.study import MailStudy
 from mailpulse.session import fresh_dir, work_root
 from mailpulse.sinks import series_files
@@ -29,6 +32,9 @@ from mailpulse.sources.corpus import corpus_load as load_corpus
 from mailpulse.sources.prices import price_load as load_prices, price_quarantine
 from mailpulse.sources.roster import report_unmatchable, roster_load as load_roster
 from mailpulse.sources.tables import MailTables
+from mailpulse.sources.volumes import open_volumes
+
+log = logging.getLogger(__name__)
 
 
 def _tables(spark: SparkSession, data_dir: str) -> MailTables:
@@ -65,6 +71,18 @@ def unzip_archives(spark, data_dir):
     return _study(spark, data_dir, "unzip_archives").raw()
 
 
+def zip_archive_extract(spark, data_dir):
+    """Messages of archives delivered as zip files, beside a table of mailboxes and the reasons why others cannot be read."""
+    study = _study(spark, data_dir, "zip_archive_extract")
+    volumes = study.tables.archive_volumes
+    study.stage("mailboxes", lambda: arch.mailbox_list(arch.archive_scan(volumes)))
+    outcome = F.when(F.col("problem").isNull(), "read").otherwise("unreadable")
+    opened = study.stage("raw", lambda: open_volumes(volumes).withColumn("outcome", outcome), partition_by=["outcome"])
+    problems = opened.where("outcome = 'unreadable'")
+    log.warning("%d archives or members cannot be read; see %s", problems.count(), study.path("raw/outcome=unreadable"))
+    return opened.where("outcome = 'read'").select("path", "mailbox", "entry", "text")
+
+
 def archive_member_audit(spark, data_dir):
     """Member counts by kind per archive, written next to the raw table."""
     study = _study(spark, data_dir, "archive_member_audit")
@@ -165,8 +183,29 @@ def sentence_score(spark, data_dir):
 
 
 def sentence_score_model(spark, data_dir):
+    """Sentence classes by a model trained on human labels and loaded from where it was saved."""
     t = _tables(spark, data_dir)
-    return sentence_model_scores(split_sentences(_messages(t)), Lexicon.build(t.sentiment_terms))
+    model = saved_sentence_model(labelled_sentences(t.sentence_labels), fresh_dir(spark, "sentence_model"))
+    return score_with_model(split_sentences(_messages(t)), model).select("message_id", "pos", "score")
+
+
+def sentence_model_training(spark, data_dir):
+    """Classes of held-out sentences by the trained model and by the word list, beside the human label."""
+    t = _tables(spark, data_dir)
+    labelled = labelled_sentences(t.sentence_labels)
+    model = saved_sentence_model(labelled, fresh_dir(spark, "sentence_model"))
+    held_out = labelled.where(~F.col("train")).select("sentence_id", "label", "sentence")
+    by_list = score_sentences(
+        held_out.select(F.col("sentence_id").alias("message_id"), F.lit(0).alias("pos"), "sentence"),
+        Lexicon.build(t.sentiment_terms),
+    ).select(F.col("message_id").alias("sentence_id"), F.col("score").alias("list_score"))
+    compared = score_with_model(held_out, model).join(by_list, "sentence_id")
+    path = fresh_dir(spark, "sentence_model_training")
+    compared.select("sentence_id", "label", F.col("score").alias("prediction"), "list_score").write.parquet(path)
+    result = spark.read.parquet(path)
+    right = [F.avg((F.col(c) == F.col("label")).cast("double")) for c in ("prediction", "list_score")]
+    log.info("held-out accuracy: model %s, word list %s", *result.agg(*right).first())
+    return result
 
 
 def polarity_vote(spark, data_dir):
@@ -275,6 +314,35 @@ def person_daily_sentiment(spark, data_dir):
     return person_price_join(study.scored(), study.roster, study.prices)
 
 
+def mailbox_influence(spark, data_dir):
+    """How far each mailbox moves the company's sentiment on each day."""
+    return studies.mailbox_influence(_study(spark, data_dir, "mailbox_influence").scored())
+
+
+def sentiment_lead_lag(spark, data_dir):
+    """Whether sentiment runs ahead of the share price or behind it, overall and per mailbox."""
+    study = _study(spark, data_dir, "sentiment_lead_lag")
+    overall = F.lit(config.OVERALL_SERIES).alias("mailbox")
+    scored = study.scored()
+    series = daily_sentiment(scored).select(overall, "date", "sentiment").union(mailbox_daily_sentiment(scored))
+    names = study.mailboxes().union(spark.range(1).select(overall))
+    return studies.sentiment_lead_lag(series, study.prices, names)
+
+
+def outside_sender_study(spark, data_dir):
+    """Whether mail from outside the roster changes the sentiment and its link with the share price."""
+    study = _study(spark, data_dir, "outside_sender_study")
+    return studies.outside_sender_study(study.scored(), study.prices)
+
+
+def unique_message_corpus(spark, data_dir):
+    """Messages without their copies in other mailboxes; the kept ones are written in full."""
+    study = _study(spark, data_dir, "unique_message_corpus")
+    copies = study.stage("message_copies", lambda: studies.message_copies(study.messages()))
+    study.stage("unique_messages", lambda: study.messages().join(copies.select("message_id"), "message_id", "left_semi"))
+    return copies
+
+
 def smoothed_overall_correlation(spark, data_dir):
     smoothed = _overall_smoothed(_study(spark, data_dir, "smoothed_overall_correlation"))
     return stats.series_correlation(smoothed, "close_smooth", "sentiment_smooth")
@@ -472,8 +540,6 @@ def mailbox_spam_share(spark, data_dir):
 
 def ham_correlation_report(spark, data_dir):
     """The correlation report over the messages the spam filter keeps."""
-    from mailpulse.operators.series import mailbox_daily_sentiment, mailbox_price_join
-
     study = _study(spark, data_dir, "ham_correlation_report")
     ham_ids = _ham(study).select("message_id")
     scored = study.scored().join(ham_ids, "message_id", "left_semi")

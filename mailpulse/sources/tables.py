@@ -48,3 +48,11 @@ class MailTables:
     @property
     def stop_words(self) -> DataFrame:
         return self._t("stop_words")
+
+    @property
+    def archive_volumes(self) -> DataFrame:
+        return self._t("archive_volumes")
+
+    @property
+    def sentence_labels(self) -> DataFrame:
+        return self._t("sentence_labels")
