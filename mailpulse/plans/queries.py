@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mailpulse import config
 from mailpulse.operators import messages as msg
 from mailpulse.operators import reports, sketches, smoothing, spam, stats, studies, weekly
+from mailpulse.operators.participants import RosterMatcher
 from mailpulse.operators.ranking import global_rank
 from mailpulse.operators.sentiment import Lexicon, polarity_vote as vote, sentence_score as score_sentences
 from mailpulse.operators.sentiment import score_messages as score, sentence_split as split_sentences
@@ -564,7 +565,8 @@ def incremental_mail_ingest(spark, data_dir):
     t = _tables(spark, data_dir)
     run_dir = fresh_dir(spark, "incremental_mail_ingest")
     members = _member_stream(spark, data_dir)
-    return run_ingest(members, arch.archive_scan(t.archive_files), load_roster(t.custodians), run_dir, f"{run_dir}/_checkpoint")
+    matcher = RosterMatcher.build(load_roster(t.custodians))
+    return run_ingest(members, arch.archive_scan(t.archive_files), matcher, run_dir, f"{run_dir}/_checkpoint")
 
 
 def streaming_daily_sentiment(spark, data_dir):
@@ -576,7 +578,7 @@ def streaming_daily_sentiment(spark, data_dir):
     query = start_daily_series(
         _member_stream(spark, data_dir),
         arch.archive_scan(t.archive_files),
-        load_roster(t.custodians),
+        RosterMatcher.build(load_roster(t.custodians)),
         Lexicon.build(t.sentiment_terms),
         load_prices(t.stock_prices),
         f"{run_dir}/series",
@@ -597,7 +599,7 @@ def streaming_spam_filter(spark, data_dir):
     query = start_spam_filter(
         _member_stream(spark, data_dir),
         arch.archive_scan(t.archive_files),
-        load_roster(t.custodians),
+        RosterMatcher.build(load_roster(t.custodians)),
         t.stop_words,
         spam.SpamModel.load(spark, f"{run_dir}/model"),
         f"{run_dir}/ham",

@@ -1,7 +1,7 @@
 """Keeping the parsed messages table current while archive members arrive.
 
-Each micro-batch is written to its own folder named by the batch id, and a
-replayed batch overwrites its folder, so every batch lands exactly once even
+Each micro-batch is parsed as an ordinary table and written to its own folder
+named by the batch id, and a replayed batch overwrites its folder, so every batch lands exactly once even
 when the query stops and restarts.  Progress and deduplication state live in
 the checkpoint folder.
 """
@@ -11,27 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mailpulse.operators.messages import Parsed
-from mailpulse.streaming.sources import structured_stream
+from mailpulse.operators.messages import Parsed, structure_messages
+from mailpulse.operators.participants import RosterMatcher
+from mailpulse.streaming.sources import trigger_of, unique_raw_stream
 
 
 def start_ingest(
     members: DataFrame,
     archives: DataFrame,
-    roster: DataFrame,
+    matcher: RosterMatcher,
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start appending parsed messages and rejects under ``table_dir/parsed``."""
-    structured = structured_stream(members, archives, roster)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("outcome").parquet(f"{table_dir}/parsed/batch={batch_id}")
+        structure_messages(batch, matcher).write.mode("overwrite").partitionBy("outcome").parquet(f"{table_dir}/parsed/batch={batch_id}")
 
-    writer = structured.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return (
+        unique_raw_stream(members, archives)
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**trigger_of(available_now))
+        .start()
+    )
 
 
 def ingested(spark: SparkSession, table_dir: str) -> Parsed:
@@ -40,8 +44,8 @@ def ingested(spark: SparkSession, table_dir: str) -> Parsed:
     return Parsed(table)
 
 
-def run_ingest(members, archives, roster, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_ingest(members, archives, matcher, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Process everything available, then return the messages table."""
-    query = start_ingest(members, archives, roster, table_dir, checkpoint_dir)
+    query = start_ingest(members, archives, matcher, table_dir, checkpoint_dir)
     query.awaitTermination()
     return ingested(members.sparkSession, table_dir).messages

@@ -1,12 +1,11 @@
-"""Archive members as a stream, and the shared per-member pipeline."""
+"""Archive members as a stream, each taken once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailpulse.operators.messages import KEPT, structure_messages
-from mailpulse.operators.participants import RosterMatcher
+from mailpulse.operators.messages import KEPT
 from mailpulse.schemas import MAIL_ENTRIES
 from mailpulse.sources.archives import decode_text, file_name, is_message_member
 
@@ -43,12 +42,6 @@ def unique_raw_stream(members: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def structured_stream(members: DataFrame, archives: DataFrame, roster: DataFrame) -> DataFrame:
-    """Parsed members with their outcome, as in the batch parser."""
-    raw = unique_raw_stream(members, archives)
-    return structure_messages(raw, RosterMatcher.build(roster))
-
-
 def kept(structured: DataFrame) -> DataFrame:
     return structured.where(F.col("outcome") == KEPT)
 
