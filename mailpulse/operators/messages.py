@@ -163,11 +163,6 @@ def participant_resolve(raw: DataFrame, roster: DataFrame, unfold: bool = False)
     return matcher.resolve(with_headers(raw, unfold)).select("message_id", "senders", "to", "cc", "bcc")
 
 
-def recipient_merge(messages: DataFrame) -> DataFrame:
-    """Add ``recipients``: to, then cc, then bcc, keeping order and duplicates."""
-    return messages.withColumn("recipients", F.concat("to", "cc", "bcc"))
-
-
 def message_sample(messages: DataFrame, seed: int, fraction: float) -> DataFrame:
     """Reproducible sample by a seeded hash of message_id."""
     from mailpulse.functions.text import hash_fraction_below

@@ -97,42 +97,36 @@ class RosterMatcher:
 
 
 def resolve_by_join(df: DataFrame, roster: DataFrame, lists: dict[str, str] = HEADER_LISTS) -> DataFrame:
-    """Exact matching for rosters too large to inline.
+    """Exact matching for rosters too large to inline; ``df`` needs a unique ``message_id``.
 
     Every match contains the person's first name (or, when that is empty, the
     second or third), so candidate pairs come from an equi-join of the
     persons' three-letter name prefixes with the substrings of each distinct
-    header value; the full rule then checks each candidate.  Person lists are
-    joined back by normalised value.
+    header value; the full rule then checks each candidate.  Values are named
+    by a digest, so their text is not repeated.  Missing headers take no part,
+    and all lists reach their message in one join.
     """
     persons = name_parts(roster)
     anchor = F.when(F.col("p1") != "", F.array("p1")).otherwise(F.array_compact(F.array("p2", "p3")))
-    keys = persons.select("*", F.explode(anchor).alias("anchor")).select(
-        "*", F.substring("anchor", 1, 3).alias("gram")
+    keys = persons.select("person_id", F.explode(anchor).alias("anchor")).select(
+        "person_id", F.substring("anchor", 1, 3).alias("gram")
     )
-    values = None
-    for src in lists.values():
-        v = df.select(normalized(F.col(src)).alias("norm")).where(F.col("norm").isNotNull())
-        values = v if values is None else values.unionByName(v)
-    values = values.distinct()
-    pos = F.explode(F.sequence(F.lit(0), F.length("norm")))
-    grams = values.select("norm", pos.alias("pos")).select(
-        "norm", F.explode(F.array(*[F.substring("norm", F.col("pos") + 1, k) for k in (0, 1, 2, 3)])).alias("gram")
-    ).where((F.col("pos") == 0) | (F.col("gram") != "")).distinct()
-    hits = (
-        grams.join(keys, "gram")
-        .where(_matches(F.col("norm"), F.col("p1"), F.col("p2"), F.col("p3")))
-        .select("norm", "person_id", "full_name", "role")
+    headers = F.array(*[F.struct(F.lit(out).alias("list"), normalized(F.col(src)).alias("norm")) for out, src in lists.items()])
+    found = df.select("message_id", F.inline(headers)).where(F.col("norm").isNotNull()).withColumn("value", F.md5("norm"))
+    values = found.select("value", "norm").dropDuplicates(["value"])
+    starts = F.sequence(F.lit(1), F.greatest(F.length("norm"), F.lit(1)))
+    grams = F.flatten(F.transform(starts, lambda i: F.array(*[F.substr("norm", i, F.lit(k)) for k in range(4)])))
+    candidates = values.select("value", F.explode(F.array_distinct(grams)).alias("gram")).join(keys, "gram")
+    people = (
+        candidates.select("value", "person_id")
         .distinct()
+        .join(values, "value")
+        .join(persons, "person_id")
+        .where(_matches(F.col("norm"), F.col("p1"), F.col("p2"), F.col("p3")))
+        .groupBy("value")
+        .agg(F.sort_array(F.collect_list(F.struct("person_id", "full_name", "role"))).alias("people"))
     )
-    lists_by_value = hits.groupBy("norm").agg(
-        F.sort_array(F.collect_list(F.struct("person_id", "full_name", "role"))).alias("people")
-    )
-    out = df
-    for name, src in lists.items():
-        table = lists_by_value.withColumnRenamed("norm", f"_n_{name}").withColumnRenamed("people", f"_p_{name}")
-        out = out.withColumn(f"_n_{name}", normalized(F.col(src))).join(table, f"_n_{name}", "left")
-        out = out.withColumn(name, F.coalesce(F.col(f"_p_{name}"), F.array().cast(PEOPLE))).drop(
-            f"_n_{name}", f"_p_{name}"
-        )
-    return out
+    named = found.select("message_id", "list", "value").join(people, "value").groupBy("message_id")
+    matched = named.agg(*[F.first(F.when(F.col("list") == out, F.col("people")), True).alias(out) for out in lists])
+    filled = {out: F.coalesce(F.col(out), F.array().cast(PEOPLE)) for out in lists}
+    return df.join(matched, "message_id", "left").withColumns(filled)

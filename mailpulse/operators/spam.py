@@ -21,14 +21,18 @@ from mailpulse.sources.corpus import CORPUS_LOAD_SQL, HAM, SPAM
 log = logging.getLogger(__name__)
 
 
-# Suffix rules of the stemmer, tried in order; the first that applies wins.
-# A rule only fires when at least three characters remain.
+# Inflections, tried in order; the first that applies wins.  What is left of a
+# verb holds a vowel, so "string" and "red" stay.
 STEM_RULES = (
-    (r"^(.{3,}?)(?:ies)$", "$1y"),
-    (r"^(.{3,}?)(?:sses)$", "$1ss"),
-    (r"^(.{3,}?)(?:ing|edly|ed|ly)$", "$1"),
-    (r"^(.{2,}[^s])s$", "$1"),
+    (r"^(.{2,})ie[sd]$", "$1y"),
+    (r"^(.*[aeiouy].*s)ses$", "$1s"),
+    (r"^(.*[aeiouy].*)eed$", "$1ee"),
+    (r"^(.*[aeiouy].*)ing$", "$1"),
+    (r"^(.*[aeiouy].*)(?<!e)ed$", "$1"),
+    (r"^(.{2,}[^isu])s$", "$1"),
 )
+# Endings that inflected forms lose or double: run, running; move, moving.
+STEM_ENDINGS = ((r"([b-df-hj-np-tv-z])\1$", "$1"), (r"^(.*[aeiouy].*)e$", "$1"))
 
 
 def stop_word_list(stop_words: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[str] | None:
@@ -90,14 +94,17 @@ def corpus_tokenize(
 
 
 def stem(token: Column) -> Column:
+    """A base form that the inflected forms of a word share; it need not be a word itself."""
     out = token
     for pattern, repl in reversed(STEM_RULES):
         out = F.when(token.rlike(pattern), F.regexp_replace(token, pattern, repl)).otherwise(out)
+    for pattern, repl in STEM_ENDINGS:
+        out = F.regexp_replace(out, pattern, repl)
     return out
 
 
 def corpus_stem(tokens: DataFrame) -> DataFrame:
-    """Tokens reduced to a base form by a small ordered suffix-rule table."""
+    """Tokens with plurals and verb forms reduced to a common base form."""
     return tokens.withColumn("tokens", F.transform("tokens", stem))
 
 
@@ -193,9 +200,10 @@ def spam_train(train_tokens: DataFrame, labels: DataFrame) -> SpamModel:
 def class_scores(tokens: DataFrame, model: SpamModel, key: str) -> DataFrame:
     """(key, s_spam, s_ham): log prior plus the weighted log likelihoods of known terms."""
     pri = {r.label: r.prior for r in model.priors.collect()}
-    occurrences = tokens.select(key, F.explode("tokens").alias("term"))
-    sums = occurrences.join(model.terms, "term").groupBy(key).agg(
-        F.sum(F.col("idf") * F.col("ll_spam")).alias("x_spam"), F.sum(F.col("idf") * F.col("ll_ham")).alias("x_ham")
+    weight = F.col("tf") * F.col("idf")
+    # Counting first leaves one row per word and document for the join.
+    sums = term_frequency(tokens, key).join(model.terms, "term").groupBy(key).agg(
+        F.sum(weight * F.col("ll_spam")).alias("x_spam"), F.sum(weight * F.col("ll_ham")).alias("x_ham")
     )
     return tokens.select(key).join(sums, key, "left").select(
         key,

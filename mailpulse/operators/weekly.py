@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,37 +49,22 @@ def weekly_correlation(weekly: DataFrame) -> DataFrame:
     return series_correlation(weekly_window(weekly), "close", "sentiment")
 
 
-def polynomial_fit(x: np.ndarray, y: np.ndarray, degree: int) -> np.ndarray | None:
-    ok = ~np.isnan(y)
-    if ok.sum() <= degree:
-        return None
-    # Fitting on a centred, scaled axis keeps the least-squares problem well conditioned.
-    mid, half = (x.max() + x.min()) / 2.0, max((x.max() - x.min()) / 2.0, 1.0)
-    coeffs = np.polynomial.polynomial.polyfit((x[ok] - mid) / half, y[ok], degree)
-    return np.polynomial.polynomial.polyval((x - mid) / half, coeffs)
-
-
-def weekly_polynomial_trend(weekly: DataFrame, degree: int = 4, origin: date = WEEK_ZERO) -> DataFrame:
+def weekly_polynomial_trend(weekly: DataFrame, degree: int = 4) -> DataFrame:
     """Least-squares polynomial trends of weekly sentiment and close, at every week.
 
-    x counts weeks from ``origin``.  The study window holds about 260 weeks,
-    so the fit runs in one pandas group of that size.
+    A trend is null when ``degree`` weeks or fewer have a value.
     """
-    rows = weekly_window(weekly).select(
-        "week_end",
-        (F.datediff("week_end", F.lit(origin)) / 7.0).alias("x"),
-        F.col("sentiment").cast("double"),
-        F.col("close").cast("double"),
-    )
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf["x"].to_numpy(dtype="float64")
-        out = pd.DataFrame({"week_end": pdf["week_end"]})
-        for col in ("sentiment", "close"):
-            y = pdf[col].to_numpy(dtype="float64", na_value=np.nan)
-            fitted = polynomial_fit(x, y, degree) if len(x) else None
-            out[f"{col}_trend"] = fitted if fitted is not None else np.nan
-        return out
-
-    schema = "week_end date, sentiment_trend double, close_trend double"
-    return rows.groupBy(F.lit("all")).applyInPandas(fit, schema=schema)
+    # Counting weeks from the middle of the window keeps the fit well conditioned.
+    half = (LAST_WEEK - WEEK_ZERO).days / 2
+    x = F.datediff("week_end", F.lit(WEEK_ZERO)) / half - 1
+    powers = array_to_vector(F.array(*[F.pow(x, F.lit(i)) for i in range(1, degree + 1)]))
+    fitted = weekly_window(weekly).withColumn("powers", powers)
+    for column in ("sentiment", "close"):
+        known = fitted.where(F.col(column).isNotNull())
+        trend = f"{column}_trend"
+        if known.count() > degree:
+            fit = LinearRegression(featuresCol="powers", labelCol=column, predictionCol=trend, solver="normal")
+            fitted = fit.fit(known).transform(fitted)
+        else:
+            fitted = fitted.withColumn(trend, F.lit(None).cast("double"))
+    return fitted.select("week_end", "sentiment_trend", "close_trend")

@@ -158,7 +158,9 @@ def reject_report(spark, data_dir):
 
 def parse_messages(spark, data_dir):
     """Parsed messages; writes the messages and rejects tables."""
-    return _study(spark, data_dir, "parse_messages").messages()
+    study = _study(spark, data_dir, "parse_messages")
+    study.rejects()
+    return study.messages()
 
 
 def retention_counts(spark, data_dir):

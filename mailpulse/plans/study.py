@@ -121,7 +121,8 @@ class MailStudy:
         return self.parsed().messages
 
     def rejects(self) -> DataFrame:
-        return self.parsed().rejects
+        """Messages that cannot be parsed, each with the reason."""
+        return self.stage("rejects", lambda: self.parsed().rejects)
 
     def scored(self) -> DataFrame:
         return self.stage("scored", lambda: score_messages(self.messages(), self.lexicon))

@@ -1,4 +1,4 @@
-"""Parquet stage tables: overwrite-and-reload, and keyed upserts."""
+"""Parquet tables with keyed upserts."""
 
 from __future__ import annotations
 
@@ -7,15 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing earlier output) and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def upsert(spark: SparkSession, table_path: str, updates: DataFrame, key: str, replaced: DataFrame | None = None) -> str:
     """Merge ``updates`` into the Parquet table at ``table_path`` keyed by ``key``.
 

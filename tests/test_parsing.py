@@ -140,13 +140,13 @@ def test_join_matcher_equals_inline_matcher(spark):
         (None,),
         ("Ada Quill; Oren Vane",),
     ]
-    df = spark.createDataFrame([(i, v) for i, (v,) in enumerate(values)], "id int, from_value string")
+    df = spark.createDataFrame([(i, v) for i, (v,) in enumerate(values)], "message_id int, from_value string")
     roster = roster_df(spark)
     inline = RosterMatcher.build(roster).resolve(df, {"senders": "from_value"})
     joined = resolve_by_join(df, roster, {"senders": "from_value"})
 
     def ids(frame):
-        return {r.id: [p.person_id for p in r.senders] for r in frame.select("id", "senders").collect()}
+        return {r.message_id: [p.person_id for p in r.senders] for r in frame.select("message_id", "senders").collect()}
 
     assert ids(inline) == ids(joined)
     assert ids(inline)[6] == ["quill-a", "vane-o"]

@@ -115,9 +115,29 @@ def test_split_is_reproducible_and_independent_of_partitioning(spark):
     assert 0.5 < sum(a.values()) / len(a) < 0.7
 
 
-def test_stemmer_rules(spark):
-    df = spark.createDataFrame([("d", ["ponies", "classes", "running", "quickly", "cats", "bus", "is"])], "doc_id string, tokens array<string>")
-    assert spam.corpus_stem(df).first().tokens == ["pony", "class", "runn", "quick", "cat", "bus", "is"]
+@pytest.mark.parametrize(
+    "family",
+    [
+        "run runs running",
+        "move moves moved moving",
+        "carry carries carried carrying",
+        "call calls called calling",
+        "control controls controlled controlling",
+        "class classes",
+        "agree agrees agreed agreeing",
+        "pony ponies",
+        "use uses used using",
+    ],
+)
+def test_word_families_share_a_stem(spark, family):
+    df = spark.createDataFrame([("d", family.split())], "doc_id string, tokens array<string>")
+    assert len(set(spam.corpus_stem(df).first().tokens)) == 1
+
+
+def test_stemmer_leaves_words_that_only_look_inflected(spark):
+    words = ["bus", "is", "string", "red", "this"]
+    df = spark.createDataFrame([("d", words)], "doc_id string, tokens array<string>")
+    assert spam.corpus_stem(df).first().tokens == words
 
 
 def test_hashed_term_frequency_counts_tokens(spark):
