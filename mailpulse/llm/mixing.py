@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailpulse.session import fresh_dir, work_root
+from mailpulse.session import fresh_dir
 
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -34,6 +34,13 @@ def topic(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
     return F.when(best["n"] > 0, best["t"]).otherwise("general")
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written once and read again: its size is known, so Spark picks the joins that fit it."""
+    path = fresh_dir(table.sparkSession, "mix")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """``value, share``: shares of tokens raised to ``power``, which lifts small groups if below one."""
     sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
@@ -46,10 +53,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
 
     Stops when no weight changes by more than ``tolerance`` of itself, or after
     ``most_rounds`` if targets contradict each other.  Values without a target
-    get weight 0.  Each round is written to the checkpoint folder.
+    get weight 0.  Each round is written as a table.
     """
-    work_root(cells.sparkSession)
-    cells = cells.withColumn("weight", F.col("tokens").cast("double")).checkpoint()
+    cells = stored(cells.withColumn("weight", F.col("tokens").cast("double")))
+    targets = {dimension: stored(wanted) for dimension, wanted in targets.items()}
     for _ in range(most_rounds):
         fitted = cells.withColumn("before", F.col("weight"))
         for dimension, wanted in targets.items():
@@ -59,7 +66,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
                 F.when(F.col("total") > 0, F.coalesce("share", F.lit(0.0)) / F.col("total")).otherwise(0.0).alias("scale"),
             )
             fitted = fitted.join(scale, dimension).withColumn("weight", F.col("weight") * F.col("scale")).drop("scale")
-        fitted = fitted.checkpoint()
+        fitted = stored(fitted)
         change = fitted.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("before", F.lit(1e-300)))).first()[0]
         cells = fitted.drop("before")
         if change is None or change <= tolerance:
@@ -82,14 +89,10 @@ def mix_corpus(docs: DataFrame, keep: float = 0.5, power: float = 0.7, seed: int
         F.struct(*(F.col(c) for c in docs.columns if c not in ("probability", "repeat"))).alias("doc"),
         group("source"), group("lang"), topic(F.col("text")).alias("topic"), F.size(words).alias("tokens"),
     ).where(F.trim("text") != "")
-    cells = placed.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
-    cells = cells.checkpoint() if work_root(docs.sparkSession) else cells
+    cells = stored(placed.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
     raked = rake(cells, {d: tempered_targets(cells, d, power) for d in DIMENSIONS})
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    # Written as a table, its size is known, and Spark picks the join that fits it.
-    path = fresh_dir(docs.sparkSession, "mix")
-    raked.select(*DIMENSIONS, (F.col("weight") * total * keep / F.col("tokens")).alias("rate")).write.parquet(path)
-    rates = docs.sparkSession.read.parquet(path)
+    rates = stored(raked.select(*DIMENSIONS, (F.col("weight") * total * keep / F.col("tokens")).alias("rate")))
     chance = F.pmod(F.xxhash64(F.coalesce("doc.doc_id", F.xxhash64("doc.text")), F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     return (
         placed.join(rates, list(DIMENSIONS))
