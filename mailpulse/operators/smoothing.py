@@ -8,53 +8,44 @@ much mail there is.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+SMOOTHED = "struct<num:double,den:double,means:array<double>>"
 
-def ewm_values(x: np.ndarray, span: float) -> np.ndarray:
-    """Exponentially weighted means with weights beta**(t - i) over non-null x_i.
 
-    Computed by a forward recursion on the weighted sum and weight total,
-    which is exact and cannot overflow.  A null row ages the weights and
-    repeats the previous result; rows before the first value stay null.
+def ewm_means(values: Column, span: float) -> Column:
+    """Exponentially weighted means of an array, with weights beta**(t - i) over its non-null x_i.
+
+    A fold keeps the weighted sum and the weight total, which is exact and
+    cannot overflow.  A null ages the weights and repeats the previous
+    result; places before the first value stay null.
     """
     beta = 1.0 - 2.0 / (span + 1.0)
-    out = np.full(len(x), np.nan)
-    num = den = 0.0
-    for t, v in enumerate(x):
-        num *= beta
-        den *= beta
-        if not np.isnan(v):
-            num += v
-            den += 1.0
-        if den > 0.0:
-            out[t] = num / den
-    return out
+
+    def step(state: Column, value: Column) -> Column:
+        num = state["num"] * beta + F.coalesce(value, F.lit(0.0))
+        den = state["den"] * beta + value.isNotNull().cast("double")
+        mean = F.when(den > 0, num / den)
+        return F.struct(num.alias("num"), den.alias("den"), F.concat(state["means"], F.array(mean)).alias("means")).cast(SMOOTHED)
+
+    start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"), F.array().alias("means")).cast(SMOOTHED)
+    return F.aggregate(values, start, step, lambda state: state["means"])
 
 
 def ewm_smooth(series: DataFrame, keys: list[str], order: str, spans: dict[str, tuple[str, float]]) -> DataFrame:
     """Add exponentially smoothed columns, one series per value of ``keys``.
 
-    ``spans`` maps an output column to (input column, span).  Each series is
-    sorted and smoothed in one pandas group; its size is bounded by the
-    number of calendar days it covers.
+    ``spans`` maps an output column to (input column, span).  Each series
+    becomes one ordered array; its size is bounded by the number of calendar
+    days it covers.
     """
-    fields = list(series.schema.fields) + [T.StructField(out, T.DoubleType()) for out in spans]
-    schema = T.StructType(fields)
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        for out, (src, span) in spans.items():
-            values = pd.to_numeric(pdf[src], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-            pdf[out] = ewm_values(values, span)
-        return pdf
-
-    grouped = series.groupBy(*keys) if keys else series.groupBy(F.lit("all"))
-    return grouped.applyInPandas(smooth, schema=schema)
+    rest = [order, *(c for c in series.columns if c != order and c not in keys)]
+    listed = series.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*rest))).alias("_row"))
+    values = lambda source: F.transform("_row", lambda r: F.nanvl(r[source].cast("double"), F.lit(None)))
+    smoothed = listed.withColumns({out: ewm_means(values(source), span) for out, (source, span) in spans.items()})
+    rows = smoothed.select(*keys, F.inline(F.arrays_zip("_row", *spans)))
+    return rows.select(*(F.col(c) if c in keys else F.col(f"_row.{c}") for c in series.columns), *spans)
 
 
 def linear_interpolate(series: DataFrame, keys: list[str], order: str, column: str, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ machine.  The hashed-feature variant uses Spark ML's ``HashingTF``.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,7 @@ def drop_stop_words_by_join(listed: DataFrame, stop_words: DataFrame, key: str)
     kept = tokens.join(stop_words.select(F.col("word").alias("token")), "token", "left_anti")
     lists = kept.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("_t"))
     rebuilt = F.coalesce(F.transform("_t", lambda t: t["token"]), F.array().cast("array<string>"))
-    return listed.select(key).join(lists, key, "left").select(key, rebuilt.alias("tokens"))
+    return listed.drop("tokens").join(lists, key, "left").withColumn("tokens", rebuilt).drop("_t")
 
 
 def corpus_tokenize(
@@ -83,13 +84,14 @@ def corpus_tokenize(
     skip_first_line: bool = True,
     key: str = "doc_id",
     max_inline: int = MAX_INLINE_ROWS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(key, tokens) after dropping stop words, punctuation runs, short and numeric tokens."""
+    """(key, carried columns, tokens) after dropping stop words, punctuation runs, short and numeric tokens."""
     stop = stop_word_list(stop_words, max_inline)
     text_col = "text" if "text" in docs.columns else "body"
     if stop is not None:
-        return docs.select(key, token_list(F.col(text_col), stop, skip_first_line).alias("tokens"))
-    listed = docs.select(key, token_list(F.col(text_col), [], skip_first_line).alias("tokens"))
+        return docs.select(key, *carry, token_list(F.col(text_col), stop, skip_first_line).alias("tokens"))
+    listed = docs.select(key, *carry, token_list(F.col(text_col), [], skip_first_line).alias("tokens"))
     return drop_stop_words_by_join(listed, stop_words, key)
 
 
@@ -128,9 +130,12 @@ def tfidf_transform(tf: DataFrame, idf: DataFrame) -> DataFrame:
     )
 
 
-def train_test_split(docs: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """(doc_id, label, train): unstratified split by a seeded hash of doc_id."""
-    return docs.select("doc_id", "label", hash_fraction_below(F.col("doc_id"), seed, fraction).alias("train"))
+def train_test_split(
+    docs: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, keep_text: bool = False
+) -> DataFrame:
+    """(doc_id, label, train[, text]): unstratified split by a seeded hash of doc_id."""
+    train = hash_fraction_below(F.col("doc_id"), seed, fraction).alias("train")
+    return docs.select("doc_id", "label", train, *(["text"] if keep_text else []))
 
 
 @dataclass(frozen=True)
@@ -162,51 +167,39 @@ class SpamModel:
         return long.join(F.broadcast(self.priors), "label").select("label", "term", "prior", "log_likelihood")
 
 
-def spam_train(train_tokens: DataFrame, labels: DataFrame) -> SpamModel:
-    """Multinomial naive Bayes with smoothing 1 on TF-IDF weights of training documents.
+def spam_train(train: DataFrame) -> SpamModel:
+    """Multinomial naive Bayes with smoothing 1 on TF-IDF weights of (doc_id, label, tokens).
 
-    ``train_tokens`` is (doc_id, tokens) of the training documents and
-    ``labels`` is (doc_id, label).  IDF is fitted on these documents only.
+    A term's IDF is the same in every document, so its weight in a class is
+    its IDF times its count there, and one group per term yields both.
     """
-    n_docs = train_tokens.count()
-    tf = term_frequency(train_tokens)
-    idf = idf_fit(tf, n_docs)
-    weights = tfidf_transform(tf, idf).join(labels, "doc_id")
-    per_class = weights.groupBy("term").agg(
-        F.sum(F.when(F.col("label") == SPAM, F.col("weight")).otherwise(0.0)).alias("w_spam"),
-        F.sum(F.when(F.col("label") == HAM, F.col("weight")).otherwise(0.0)).alias("w_ham"),
-    )
-    totals = per_class.agg(
-        F.sum("w_spam").alias("t_spam"), F.sum("w_ham").alias("t_ham"), F.count(F.lit(1)).alias("v")
-    ).first()
-    v = float(totals.v or 0)
-    t_spam, t_ham = float(totals.t_spam or 0.0), float(totals.t_ham or 0.0)
-    terms = idf.join(per_class, "term", "left").select(
-        "term",
-        "idf",
-        F.log((F.coalesce(F.col("w_spam"), F.lit(0.0)) + 1.0) / F.lit(t_spam + v)).alias("ll_spam"),
-        F.log((F.coalesce(F.col("w_ham"), F.lit(0.0)) + 1.0) / F.lit(t_ham + v)).alias("ll_ham"),
-    )
-    counts = labels.join(train_tokens.select("doc_id"), "doc_id").groupBy("label").count()
-    spark = train_tokens.sparkSession
-    classes = spark.createDataFrame([(SPAM,), (HAM,)], "label double")
-    priors = classes.join(counts, "label", "left").select(
-        "label",
-        F.log((F.coalesce(F.col("count"), F.lit(0)) + 1.0) / F.lit(float(n_docs) + 2.0)).alias("prior"),
+    counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    n_docs = sum(counts.values())
+    tf = train.select("doc_id", "label", F.explode("tokens").alias("term")).groupBy("doc_id", "label", "term").count()
+    in_class = lambda label: F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
+    per_term = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), in_class(SPAM).alias("n_spam"), in_class(HAM).alias("n_ham"))
+    idf = F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0))
+    weights = per_term.select("term", idf.alias("idf"), (idf * F.col("n_spam")).alias("w_spam"), (idf * F.col("n_ham")).alias("w_ham"))
+    totals = weights.agg(F.sum("w_spam").alias("spam"), F.sum("w_ham").alias("ham"), F.count(F.lit(1)).alias("v")).first()
+    likelihood = lambda weight, total: F.log((F.col(weight) + 1.0) / F.lit(float(total or 0.0) + totals.v))
+    terms = weights.select(
+        "term", "idf", likelihood("w_spam", totals.spam).alias("ll_spam"), likelihood("w_ham", totals.ham).alias("ll_ham")
     )
-    return SpamModel(priors, terms)
+    priors = [(label, math.log((counts.get(label, 0) + 1.0) / (n_docs + 2.0))) for label in (SPAM, HAM)]
+    return SpamModel(train.sparkSession.createDataFrame(priors, "label double, prior double"), terms)
 
 
 def class_scores(tokens: DataFrame, model: SpamModel, key: str) -> DataFrame:
-    """(key, s_spam, s_ham): log prior plus the weighted log likelihoods of known terms."""
+    """Texts with s_spam and s_ham for their tokens: log prior plus the weighted log likelihoods of known terms."""
     pri = {r.label: r.prior for r in model.priors.collect()}
     weight = F.col("tf") * F.col("idf")
     # Counting first leaves one row per word and document for the join.
     sums = term_frequency(tokens, key).join(model.terms, "term").groupBy(key).agg(
         F.sum(weight * F.col("ll_spam")).alias("x_spam"), F.sum(weight * F.col("ll_ham")).alias("x_ham")
     )
-    return tokens.select(key).join(sums, key, "left").select(
-        key,
+    others = tokens.drop("tokens")
+    return others.join(sums, key, "left").select(
+        *others.columns,
         (F.lit(pri[SPAM]) + F.coalesce(F.col("x_spam"), F.lit(0.0))).alias("s_spam"),
         (F.lit(pri[HAM]) + F.coalesce(F.col("x_ham"), F.lit(0.0))).alias("s_ham"),
     )
@@ -218,10 +211,10 @@ def spam_probability(s_spam: Column, s_ham: Column) -> Column:
 
 
 def spam_score(tokens: DataFrame, model: SpamModel, key: str = "doc_id") -> DataFrame:
-    """(key, spam_probability, prediction); ties predict spam."""
+    """(key, carried columns, spam_probability, prediction); ties predict spam."""
     s = class_scores(tokens, model, key)
     return s.select(
-        key,
+        *tokens.drop("tokens").columns,
         spam_probability(F.col("s_spam"), F.col("s_ham")).alias("spam_probability"),
         F.when(F.col("s_spam") >= F.col("s_ham"), F.lit(SPAM)).otherwise(F.lit(HAM)).alias("prediction"),
     )
@@ -237,9 +230,9 @@ def spam_accuracy(predictions: DataFrame) -> DataFrame:
 
 def spam_filter(messages: DataFrame, stop_words: DataFrame, model: SpamModel, threshold: float = SPAM_THRESHOLD) -> DataFrame:
     """Messages whose spam probability is below ``threshold``, with that probability."""
-    tokens = corpus_tokenize(messages, stop_words, skip_first_line=False, key="message_id")
-    probs = spam_score(tokens, model, key="message_id").select("message_id", "spam_probability")
-    return messages.join(probs, "message_id").where(F.col("spam_probability") < threshold)
+    carry = tuple(c for c in messages.columns if c != "message_id")
+    tokens = corpus_tokenize(messages, stop_words, skip_first_line=False, key="message_id", carry=carry)
+    return spam_score(tokens, model, key="message_id").drop("prediction").where(F.col("spam_probability") < threshold)
 
 
 def hashed_term_frequency(tokens: DataFrame, num_features: int = 2**20) -> DataFrame:

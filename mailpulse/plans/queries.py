@@ -460,58 +460,49 @@ def train_test_split(spark, data_dir):
 
 
 def _trained(t: MailTables):
-    """The model trained on the 60% split, the split, and the held-out tokens.
+    """The model trained on the training share, and the tokenised corpus with ``label`` and ``train``.
 
     The tokenised corpus is checkpointed once: training makes several passes
     over it and scoring one more, and tokenising is the costly part.
     """
     work_root(t.spark)
-    docs = load_corpus(t.spam_corpus)
-    split = spam.train_test_split(docs)
-    tokens = spam.corpus_tokenize(docs, t.stop_words).checkpoint()
-    train = tokens.join(split.where("train").select("doc_id"), "doc_id")
-    model = spam.spam_train(train, docs.select("doc_id", "label"))
-    test = tokens.join(split.where(~F.col("train")).select("doc_id", "label"), "doc_id")
-    return model, split, test
+    docs = spam.train_test_split(load_corpus(t.spam_corpus), keep_text=True)
+    tokens = spam.corpus_tokenize(docs, t.stop_words, carry=("label", "train")).checkpoint()
+    return spam.spam_train(tokens.where("train")), tokens
 
 
 def spam_train(spark, data_dir):
-    model, _, _ = _trained(_tables(spark, data_dir))
+    model, _ = _trained(_tables(spark, data_dir))
     return model.likelihoods()
 
 
-def _test_scores(model: spam.SpamModel, test: DataFrame) -> DataFrame:
-    scores = spam.spam_score(test.select("doc_id", "tokens"), model)
-    return scores.join(test.select("doc_id", "label"), "doc_id").select(
-        "doc_id", "label", "spam_probability", "prediction"
-    )
+def _test_scores(model: spam.SpamModel, tokens: DataFrame) -> DataFrame:
+    scores = spam.spam_score(tokens.where(~F.col("train")), model)
+    return scores.select("doc_id", "label", "spam_probability", "prediction")
 
 
 def spam_score(spark, data_dir):
-    model, _, test = _trained(_tables(spark, data_dir))
-    return _test_scores(model, test)
+    return _test_scores(*_trained(_tables(spark, data_dir)))
 
 
 def spam_accuracy(spark, data_dir):
-    model, _, test = _trained(_tables(spark, data_dir))
-    return spam.spam_accuracy(_test_scores(model, test))
+    return spam.spam_accuracy(_test_scores(*_trained(_tables(spark, data_dir))))
 
 
 def spam_model_training(spark, data_dir):
     """Held-out accuracy; the trained model is saved for the spam filter."""
-    t = _tables(spark, data_dir)
-    model, split, test = _trained(t)
+    model, tokens = _trained(_tables(spark, data_dir))
     model.save(fresh_dir(spark, "spam_model"))
-    predictions = _test_scores(model, test).select("doc_id", "prediction")
-    right = F.when(~F.col("train"), (F.col("prediction") == F.col("label")).cast("double"))
-    return split.join(predictions, "doc_id", "left").agg(
-        F.count_if("train").alias("n_train"), F.count_if(~F.col("train")).alias("n_test"), F.avg(right).alias("accuracy")
+    right = (F.col("prediction") == F.col("label")).cast("double").alias("right")
+    trained_on = tokens.where("train").select(F.lit(None).cast("double").alias("right"))
+    return _test_scores(model, tokens).select(right).union(trained_on).agg(
+        F.count_if(F.col("right").isNull()).alias("n_train"), F.count("right").alias("n_test"), F.avg("right").alias("accuracy")
     )
 
 
 def spam_model_store(spark, data_dir):
     """Train, save and reload the model; returns the reloaded per-term table."""
-    model, _, _ = _trained(_tables(spark, data_dir))
+    model, _ = _trained(_tables(spark, data_dir))
     path = fresh_dir(spark, "spam_model_store")
     model.save(path)
     return spam.SpamModel.load(spark, path).likelihoods()
@@ -519,7 +510,7 @@ def spam_model_store(spark, data_dir):
 
 def _ham(study: MailStudy):
     t = study.tables
-    model, _, _ = _trained(t)
+    model, _ = _trained(t)
     path = study.path("spam_model")
     model.save(path)
     reloaded = spam.SpamModel.load(study.spark, path)
@@ -596,7 +587,7 @@ def streaming_spam_filter(spark, data_dir):
 
     t = _tables(spark, data_dir)
     run_dir = fresh_dir(spark, "streaming_spam_filter")
-    model, _, _ = _trained(t)
+    model, _ = _trained(t)
     model.save(f"{run_dir}/model")
     query = start_spam_filter(
         _member_stream(spark, data_dir),

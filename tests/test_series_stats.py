@@ -23,15 +23,6 @@ DAY0 = dt.date(1999, 1, 1)
 values = st.lists(st.one_of(st.none(), st.floats(-5, 5, allow_nan=False)), min_size=1, max_size=40)
 
 
-@settings(max_examples=25, deadline=None)
-@given(values, st.sampled_from([5, 50, 100]))
-def test_ewm_values_match_pandas(xs, span):
-    x = np.array([np.nan if v is None else v for v in xs], dtype="float64")
-    expected = pd.Series(x).ewm(span=span, adjust=True, ignore_na=False).mean().to_numpy()
-    got = smoothing.ewm_values(x, span)
-    assert np.allclose(got, expected, equal_nan=True)
-
-
 def series_frame(spark, per_box):
     rows = []
     for box, xs in per_box.items():
@@ -40,6 +31,19 @@ def series_frame(spark, per_box):
     return spark.createDataFrame(rows, "mailbox string, date date, v double")
 
 
+@settings(max_examples=3, deadline=None)
+@given(st.lists(values, min_size=10, max_size=10))
+def test_smoothing_matches_pandas(spark, drawn):
+    spans = {f"s{n}": ("v", n) for n in (5, 50, 100)}
+    df = series_frame(spark, {str(i): xs for i, xs in enumerate(drawn)})
+    got = smoothing.ewm_smooth(df, ["mailbox"], "date", spans).toPandas().sort_values("date")
+    for i, xs in enumerate(drawn):
+        x = pd.Series([np.nan if v is None else v for v in xs])
+        for out, (_, span) in spans.items():
+            expected = x.ewm(span=span, adjust=True, ignore_na=False).mean()
+            assert np.allclose(got[got.mailbox == str(i)][out].astype(float), expected, equal_nan=True)
+
+
 def test_ewm_smooth_per_group_matches_pandas(spark):
     per_box = {"a": [1.0, None, 3.0, 4.0, None], "b": [None, None, 2.0], "c": [5.0]}
     df = series_frame(spark, per_box)

@@ -65,8 +65,8 @@ def test_tokenize_matches_brute_force(corpus, stop_words, max_inline):
 
 def test_tf_idf_and_naive_bayes_match_brute_force(spark, corpus, stop_words):
     docs = corpus_load(corpus)
-    tokens = spam.corpus_tokenize(docs, stop_words)
-    model = spam.spam_train(tokens, docs.select("doc_id", "label"))
+    tokens = spam.corpus_tokenize(docs, stop_words, carry=("label",))
+    model = spam.spam_train(tokens)
 
     labels = {p: (SPAM if "/spam/" in p else HAM) for p, _ in DOCS[:5]}
     toks = {p: brute_tokens(t) for p, t in DOCS[:5]}
@@ -98,8 +98,8 @@ def test_tf_idf_and_naive_bayes_match_brute_force(spark, corpus, stop_words):
 
 def test_model_round_trip_predicts_the_same(spark, corpus, stop_words, tmp_path):
     docs = corpus_load(corpus)
-    tokens = spam.corpus_tokenize(docs, stop_words)
-    model = spam.spam_train(tokens, docs.select("doc_id", "label"))
+    tokens = spam.corpus_tokenize(docs, stop_words, carry=("label",))
+    model = spam.spam_train(tokens)
     model.save(str(tmp_path / "model"))
     again = spam.SpamModel.load(spark, str(tmp_path / "model"))
     a = sorted(spam.spam_score(tokens, model).collect())
