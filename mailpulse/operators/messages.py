@@ -157,6 +157,14 @@ def reject_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def sender_days(raw: DataFrame, min_body: int = MIN_BODY_CHARS) -> DataFrame:
+    """(mailbox, message_id, date, from_value) of the messages that parsing keeps."""
+    df = with_headers(raw).withColumn("sent_at", parse_mail_date(F.col("date_value")))
+    body = cleaning.clean_body(F.col("raw_body"), F.col("subject_value"), FOOTER_MARKER)
+    kept = outcome(F.col("sent_at"), F.col("from_value"), F.col("subject_value"), body, min_body) == KEPT
+    return rows_where(df, kept, ["mailbox", "message_id", utc_day(F.col("sent_at")).alias("date"), "from_value"])
+
+
 def participant_resolve(raw: DataFrame, roster: DataFrame, unfold: bool = False) -> DataFrame:
     """(message_id, senders, to, cc, bcc) for every raw message."""
     matcher = RosterMatcher.build(roster)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailpulse.functions.dates import utc_day
-
 
 def sentiment_quantiles_approx(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """(mailbox, n, q25, q50, q75) with rank error at most n / accuracy.
@@ -24,17 +22,14 @@ def sentiment_quantiles_approx(scored: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def distinct_senders_approx(messages: DataFrame, from_values: DataFrame, lg_k: int = 14) -> DataFrame:
+def distinct_senders_approx(messages: DataFrame, lg_k: int = 14) -> DataFrame:
     """(mailbox, date, messages, senders) with senders an HLL estimate of distinct From values.
 
     The sketches hold exact lists for small groups and about 0.8% relative
     error at lg_k = 14; they are mergeable, so daily sketches can be rolled
     up to months or mailboxes without rescanning.
     """
-    df = messages.select("mailbox", "message_id", utc_day(F.col("sent_at")).alias("date")).join(
-        from_values.select("message_id", "from_value"), "message_id", "left"
-    )
-    return df.groupBy("mailbox", "date").agg(
+    return messages.groupBy("mailbox", "date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.hll_sketch_estimate(F.hll_sketch_agg("from_value", lg_k)).alias("senders"),
     )

@@ -50,13 +50,20 @@ def _raw(t: MailTables) -> DataFrame:
     return arch.raw_messages(arch.archive_scan(t.archive_files), t.mail_entries)
 
 
-def _messages(t: MailTables) -> DataFrame:
-    """Parsed messages as a lazy plan (no stage tables)."""
-    return msg.parse_messages(_raw(t), load_roster(t.custodians)).messages
+def _per_member(t: MailTables, narrow) -> DataFrame:
+    """Small columns of each distinct message, computed before copies are removed."""
+    return arch.per_member(arch.archive_scan(t.archive_files), t.mail_entries, narrow)
+
+
+def _openings(t: MailTables) -> DataFrame:
+    """Parsed messages as a lazy plan, with as much of each body as sentiment reads."""
+    roster = load_roster(t.custodians)
+    opening = F.substring("body", 1, config.MAX_SENTENCE_CHARS)
+    return _per_member(t, lambda raw: msg.parse_messages(raw, roster).messages.withColumn("body", opening))
 
 
 def _scored(t: MailTables) -> DataFrame:
-    return score(_messages(t), Lexicon.build(t.sentiment_terms))
+    return score(_openings(t), Lexicon.build(t.sentiment_terms))
 
 
 # Sources and extraction -------------------------------------------------------
@@ -114,11 +121,11 @@ def corpus_load(spark, data_dir):
 
 
 def header_extract(spark, data_dir):
-    return msg.header_extract(_raw(_tables(spark, data_dir)))
+    return _per_member(_tables(spark, data_dir), msg.header_extract)
 
 
 def sent_time_parse(spark, data_dir):
-    return msg.sent_time_parse(_raw(_tables(spark, data_dir)))
+    return _per_member(_tables(spark, data_dir), msg.sent_time_parse)
 
 
 def _cleaning_stage(spark, data_dir, column):
@@ -142,18 +149,21 @@ def inline_header_strip(spark, data_dir):
     return _cleaning_stage(spark, data_dir, "after_inline")
 
 
+def _resolved(t: MailTables, unfold: bool) -> DataFrame:
+    roster = load_roster(t.custodians)
+    return _per_member(t, lambda raw: msg.participant_resolve(raw, roster, unfold))
+
+
 def participant_resolve(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return msg.participant_resolve(_raw(t), load_roster(t.custodians))
+    return _resolved(_tables(spark, data_dir), unfold=False)
 
 
 def participant_resolve_unfolded(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return msg.participant_resolve(_raw(t), load_roster(t.custodians), unfold=True)
+    return _resolved(_tables(spark, data_dir), unfold=True)
 
 
 def reject_report(spark, data_dir):
-    return msg.reject_report(_raw(_tables(spark, data_dir)))
+    return _per_member(_tables(spark, data_dir), msg.reject_report)
 
 
 def parse_messages(spark, data_dir):
@@ -169,7 +179,7 @@ def retention_counts(spark, data_dir):
 
 
 def message_sample(spark, data_dir):
-    sample = msg.message_sample(_messages(_tables(spark, data_dir)), config.SAMPLE_SEED, config.SAMPLE_FRACTION)
+    sample = msg.message_sample(_openings(_tables(spark, data_dir)), config.SAMPLE_SEED, config.SAMPLE_FRACTION)
     return sample.select("mailbox", "message_id", "sent_at", "subject")
 
 
@@ -177,19 +187,19 @@ def message_sample(spark, data_dir):
 
 
 def sentence_split(spark, data_dir):
-    return split_sentences(_messages(_tables(spark, data_dir)))
+    return split_sentences(_openings(_tables(spark, data_dir)))
 
 
 def sentence_score(spark, data_dir):
     t = _tables(spark, data_dir)
-    return score_sentences(split_sentences(_messages(t)), Lexicon.build(t.sentiment_terms))
+    return score_sentences(split_sentences(_openings(t)), Lexicon.build(t.sentiment_terms))
 
 
 def sentence_score_model(spark, data_dir):
     """Sentence classes by a model trained on human labels and loaded from where it was saved."""
     t = _tables(spark, data_dir)
     model = saved_sentence_model(labelled_sentences(t.sentence_labels), fresh_dir(spark, "sentence_model"))
-    return score_with_model(split_sentences(_messages(t)), model).select("message_id", "pos", "score")
+    return score_with_model(split_sentences(_openings(t)), model).select("message_id", "pos", "score")
 
 
 def sentence_model_training(spark, data_dir):
@@ -213,7 +223,7 @@ def sentence_model_training(spark, data_dir):
 
 def polarity_vote(spark, data_dir):
     t = _tables(spark, data_dir)
-    return vote(_messages(t), Lexicon.build(t.sentiment_terms))
+    return vote(_openings(t), Lexicon.build(t.sentiment_terms))
 
 
 def score_messages(spark, data_dir):
@@ -238,10 +248,7 @@ def sentiment_quantiles_approx(spark, data_dir):
 
 
 def distinct_senders_approx(spark, data_dir):
-    t = _tables(spark, data_dir)
-    raw = _raw(t)
-    parsed = msg.parse_messages(raw, load_roster(t.custodians)).messages
-    return sketches.distinct_senders_approx(parsed, msg.header_extract(raw))
+    return sketches.distinct_senders_approx(_per_member(_tables(spark, data_dir), msg.sender_days))
 
 
 # Daily series and statistics ----------------------------------------------------

@@ -8,6 +8,8 @@ expressions; no Python runs per member.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,27 @@ def raw_messages(archives: DataFrame, entries: DataFrame, marker: str = MESSAGE_
     return members.select("mailbox", "message_id", decode_text(F.col("content")).alias("text"))
 
 
+def per_member(
+    archives: DataFrame,
+    entries: DataFrame,
+    narrow: Callable[[DataFrame], DataFrame],
+    marker: str = MESSAGE_FOLDER_MARKER,
+) -> DataFrame:
+    """What ``narrow`` makes of each distinct message member.
+
+    ``narrow`` maps raw messages to at most one row each, with ``message_id``
+    and whatever small columns are wanted.  Copies of a member are removed
+    after it, so the shuffle carries those columns and no message bodies.
+    """
+    kept = entries.where(is_message_member(F.col("entry"), marker))
+    joined = kept.join(archives.withColumnRenamed("path", "archive"), "archive")
+    # Until copies are gone a message goes by its full archive path, which is unique.
+    full_id = F.concat("archive", F.lit("\n"), "entry").alias("message_id")
+    unique = narrow(joined.select("mailbox", full_id, decode_text(F.col("content")).alias("text"))).dropDuplicates(["message_id"])
+    path_and_entry = F.split("message_id", "\n", 2)
+    return unique.withColumn("message_id", F.concat(file_name(path_and_entry[0]), F.lit("/"), path_and_entry[1]))
+
+
 def member_audit(archives: DataFrame, entries: DataFrame, marker: str = MESSAGE_FOLDER_MARKER) -> DataFrame:
     """Per listed archive: members by kind, undecodable messages, repeated rows.
 

@@ -115,13 +115,11 @@ def test_quantile_sketch_within_rank_error(scored):
 
 
 def test_distinct_sender_sketch_is_exact_for_small_groups(spark):
-    when = dt.datetime(2000, 5, 5, 12, 0, tzinfo=dt.timezone.utc)
+    day = dt.date(2000, 5, 5)
     msgs = spark.createDataFrame(
-        [("a", f"m{i}", when) for i in range(50)], "mailbox string, message_id string, sent_at timestamp"
+        [("a", f"m{i}", day, f"Person {i % 13}" if i % 10 else None) for i in range(50)],
+        "mailbox string, message_id string, date date, from_value string",
     )
-    froms = spark.createDataFrame(
-        [(f"m{i}", f"Person {i % 13}" if i % 10 else None) for i in range(50)], "message_id string, from_value string"
-    )
-    row = sketches.distinct_senders_approx(msgs, froms).first()
+    row = sketches.distinct_senders_approx(msgs).first()
     expected = len({f"Person {i % 13}" for i in range(50) if i % 10})
     assert row.messages == 50 and row.senders == expected

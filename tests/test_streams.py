@@ -48,3 +48,23 @@ def test_streamed_series_equals_the_daily_series(spark, tiny_dir, members, tmp_p
     query.awaitTermination()
     rows = lambda df: sorted(map(str, df.select("date", F.round("sentiment", 9), "close", "high", "low").collect()))
     assert rows(spark.read.parquet(str(tmp_path / "series"))) == rows(q.daily_sentiment_series(spark, tiny_dir))
+
+
+def test_stream_that_fails_midway_resumes_without_loss(spark, tiny_dir, members, tmp_path):
+    t = MailTables(spark, tiny_dir)
+    matcher = RosterMatcher.build(load_roster(t.custodians))
+
+    class FailsOnSecondBatch:
+        batches = 0
+
+        def resolve(self, df):
+            self.batches += 1
+            if self.batches == 2:
+                raise RuntimeError("stopped by the test")
+            return matcher.resolve(df)
+
+    run = lambda m: run_ingest(members(), archive_scan(t.archive_files), m, str(tmp_path), str(tmp_path / "_checkpoint"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(FailsOnSecondBatch())
+    got, want = run(matcher), q.parse_messages(spark, tiny_dir)
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))

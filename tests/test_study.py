@@ -129,3 +129,65 @@ def test_join_paths_equal_inlined_paths_on_real_tables(spark, tiny_dir):
     a = sentence_score(sents, Lexicon.build(t.sentiment_terms))
     b = sentence_score(sents, Lexicon.build(t.sentiment_terms, max_inline=0))
     assert rows_of(a, "message_id", "pos") == rows_of(b, "message_id", "pos")
+
+
+def shuffled_columns(df) -> set[str]:
+    """Names of all columns that enter a grouping of ``df``'s plan, and so its shuffles."""
+    names, nodes = set(), [df._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Aggregate":
+            output = children[0].output()
+            names |= {output.apply(i).name() for i in range(output.size())}
+        nodes += children
+    return names
+
+
+@pytest.mark.parametrize("job", ["header_extract", "sent_time_parse", "participant_resolve", "reject_report", "sentence_score"])
+def test_jobs_with_small_output_shuffle_no_message_texts(spark, odd_dir, job):
+    moved = shuffled_columns(getattr(q, job)(spark, odd_dir))
+    assert "message_id" in moved and not moved & {"content", "text", "raw_body"}
+
+
+def test_removing_copies_after_parsing_changes_nothing(spark, odd_dir):
+    t = MailTables(spark, odd_dir)
+    raw = arch.raw_messages(arch.archive_scan(t.archive_files), t.mail_entries)
+    assert rows_of(q.header_extract(spark, odd_dir), "message_id") == rows_of(msg.header_extract(raw), "message_id")
+    scored = q.score_messages(spark, odd_dir).select("message_id", "sentiment")
+    assert rows_of(q._scored(t).select("message_id", "sentiment"), "message_id") == rows_of(scored, "message_id")
+
+
+def test_archives_of_one_name_in_two_folders_stay_apart(spark):
+    # Made-up archive members; the second folder's archive repeats one of them.
+    archives = spark.createDataFrame([("/x/a_box.zip", "box"), ("/y/a_box.zip", "box")], "path string, mailbox string")
+    entry = "text_000/1.1.A.txt"
+    members = [("/x/a_box.zip", entry, b"To: x"), ("/y/a_box.zip", entry, b"To: y"), ("/y/a_box.zip", entry, b"To: y")]
+    entries = spark.createDataFrame([(a, f"m/{e}", bytearray(c)) for a, e, c in members], "archive string, entry string, content binary")
+    got = arch.per_member(archives, entries, msg.header_extract).select("message_id", "to_value").collect()
+    assert sorted(map(tuple, got)) == [(f"a_box.zip/m/{entry}", "x"), (f"a_box.zip/m/{entry}", "y")]
+
+
+def test_study_stopped_after_each_stage_resumes(spark, tiny_dir):
+    from mailpulse.plans.study import MailStudy
+    from mailpulse.session import fresh_dir
+
+    class Stopped(Exception):
+        pass
+
+    class StopsAfterStage(MailStudy):
+        def stage(self, name, build, partition_by=None):
+            written_before = self.done(name)
+            table = super().stage(name, build, partition_by)
+            if not written_before:
+                raise Stopped(name)
+            return table
+
+    out, stops, ranked = fresh_dir(spark, "stop-test"), [], None
+    while ranked is None:
+        try:
+            ranked = StopsAfterStage(MailTables(spark, tiny_dir), out).run()
+        except Stopped as stop:
+            stops.append(str(stop))
+    assert stops == ["mailboxes", "raw", "parsed", "rejects", "scored", "series", "mailbox_series", "correlations"]
+    assert rows_of(ranked, "rank") == rows_of(q.correlation_report(spark, tiny_dir), "rank")
