@@ -59,7 +59,7 @@ def _matches(n: Column, p1: Column, p2: Column, p3: Column) -> Column:
 class RosterMatcher:
     """Resolves header values to sorted lists of roster persons."""
 
-    roster: DataFrame
+    roster: DataFrame | None  # not read when persons are inlined
     inline: list | None  # persons as Rows when the roster is small enough
 
     @classmethod

@@ -15,23 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.functions.dates import parse_mail_date, utc_day
-from mailpulse.operators.messages import structure_messages, with_headers
+from mailpulse.operators.messages import Parsed, structure_messages, with_headers
 from mailpulse.operators.participants import RosterMatcher
 from mailpulse.operators.sentiment import Lexicon, score_messages
 from mailpulse.operators.series import dated
-from mailpulse.streaming.sources import kept, trigger_of, unique_raw_stream
+from mailpulse.streaming.sources import trigger_of, unique_raw_stream
 
 
 def start_late_entry_daily(
     members: DataFrame,
     archives: DataFrame,
-    roster: DataFrame,
     lexicon: Lexicon,
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     lateness_days: int = 7,
 ) -> StreamingQuery:
+    """Start appending (mailbox, date, sentiment, messages) of closed days under ``out_dir``."""
 
     def closes(day: Column) -> Column:
         return F.timestamp_seconds(F.unix_date(F.date_add(day, 1 + lateness_days)).cast("long") * 86_400)
@@ -39,7 +39,8 @@ def start_late_entry_daily(
     raw = unique_raw_stream(members, archives)
     day = utc_day(parse_mail_date(F.col("date_value")))
     on_time = with_headers(raw).where(F.col("modified_at") <= closes(day)).select(*raw.columns)
-    parsed = kept(structure_messages(on_time, RosterMatcher.build(roster)))
+    # Daily means name nobody, so no roster is looked up.
+    parsed = Parsed(structure_messages(on_time, RosterMatcher(None, [])), computed=True).messages
     scored = dated(score_messages(parsed, lexicon)).withColumn("closes_at", closes(F.col("date")))
     daily = (
         scored.withWatermark("closes_at", f"{lateness_days + 1} days")

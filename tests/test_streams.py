@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from mailpulse.sources.tables import MailTables
 from mailpulse.streaming.daily import start_daily_series
 from mailpulse.streaming.ingest import run_ingest
 from mailpulse.streaming.sources import member_stream
+from mailpulse.streaming.watermark import start_late_entry_daily
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +71,28 @@ def test_stream_that_fails_midway_resumes_without_loss(spark, tiny_dir, members,
         run(FailsOnSecondBatch())
     got, want = run(matcher), q.parse_messages(spark, tiny_dir)
     assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_days_close_after_the_lateness_bound(spark, tmp_path):
+    # Made-up messages: (day of March 2001 in the Date header, days until the member was written).
+    arrivals = [[(1, 0), (1, 6)], [(1, 20), (2, 3)], [(30, 1)], [(31, 1)]]
+    utc = dt.timezone.utc
+    for n, batch in enumerate(arrivals):
+        rows = []
+        for i, (day, delay) in enumerate(batch):
+            sent = dt.datetime(2001, 3, day, 12, tzinfo=utc)
+            text = f"Date: {sent:%a, %d %b %Y %H:%M:%S} +0000 (UTC)\nFrom: a@example.test\nSubject: s\n\nA plain good sentence."
+            rows.append(("/x/a_box.zip", f"m/text_000/{n}.{i}.A.txt", sent + dt.timedelta(days=delay), bytearray(text, "utf-8")))
+        files = spark.createDataFrame(rows, "archive string, entry string, modified_at timestamp, content binary")
+        files.coalesce(1).write.mode("append").parquet(str(tmp_path / "members"))
+    words = spark.createDataFrame([("good", 1)], "term string, weight int")
+    start_late_entry_daily(
+        member_stream(spark, str(tmp_path / "members"), max_files=1),
+        spark.createDataFrame([("/x/a_box.zip", "box")], "path string, mailbox string"),
+        Lexicon.build(words),
+        str(tmp_path / "daily"),
+        str(tmp_path / "_checkpoint"),
+    ).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "daily")).orderBy("date").collect()
+    # The member written 20 days late does not count, and the last days are still open.
+    assert [tuple(r) for r in got] == [("box", dt.date(2001, 3, 1), 3.0, 2), ("box", dt.date(2001, 3, 2), 3.0, 1)]
