@@ -43,7 +43,13 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", needs=r"\+[0-9]"),
     Kind("secret", r"[A-Za-z0-9_]{16,}+", "A-Za-z0-9_", strict=False),
-    Kind("number", r"[0-9][0-9\x20().-]{5,}+(?<=[0-9])", r"0-9+.-", strict=False),
+    # Six characters or more, from the first digit of a run to its last, whatever follows.
+    Kind(
+        "number",
+        r"[0-9](?=[0-9\x20().-]{4}[\x20().-]*+[0-9])(?:[\x20().-]*+[0-9])++",
+        r"0-9+.-",
+        strict=False,
+    ),
 )
 
 # Words that announce personal data or secrets.

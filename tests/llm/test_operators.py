@@ -108,6 +108,15 @@ def test_personal_data_and_redaction(spark):
     assert clean.first().text.startswith("é mail [EMAIL], ip [IP] and")
 
 
+def test_numbers_are_proposed_whatever_follows_them(spark):
+    """Made-up phone and identity numbers before a space, a full stop, a comma and the end."""
+    texts = ["SSN 078-05-1120 is", "call 555 010 9999 today", "call 555-010-9999.", "id 078-05-1120, mine", "tel 555-010-9999", "in 12 or 345. "]
+    found = pii.candidate_spans(frame(spark, texts), "doc_id").orderBy("doc_id").collect()
+    values = [[s.span.value for s in r.loose] for r in found]
+    assert values == [["078-05-1120"], ["555 010 9999"], ["555-010-9999"], ["078-05-1120"], ["555-010-9999"], []]
+    assert all(t[s.span.start : s.span.end] == s.span.value for t, r in zip(texts, found, strict=True) for s in r.loose)
+
+
 def test_simhash_groups_match_brute_force(spark):
     base = words(300, 9)
     texts = [" ".join(base), " ".join(base[:-1] + ["end"]), " ".join(words(200, 10)), " ".join(base).upper().lower(), *ODD]
