@@ -5,8 +5,8 @@ a name for each pair of words, then for each pair of neighbouring names, and so
 on.  Names depend on the words alone, so equal passages get equal names inside,
 wherever they stand.  Of the names of eight words inside a window the least
 is its symbol.  Windows meet by symbol, which also keeps neighbours together:
-one entry carries a run of windows.  Within a symbol, the name of the whole
-window decides which are equal; the first in reading order stays.
+one entry carries a run of windows.  Windows
+of equal symbol and name are equal; the first in reading order stays.
 """
 
 from __future__ import annotations
@@ -24,15 +24,25 @@ CHUNK = 1_500_000  # windows compared inside one task before they are sent on
 BUCKET_CHARS = 6_000_000  # about a million words meet in one bucket
 _LAST = 2**63 - 1
 
-_RUN = np.dtype([("symbol", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<u2")])
+_RUN = np.dtype([("symbol", "<u8"), ("doc", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("n", "<u2")])
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0x9FB21C651E98DF25) + right)
 
 
-def _windows(text: pa.Array, doc: np.ndarray, window: int):
-    """``symbol, name, doc, start`` and the symbol's place, for every window of a column of texts."""
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses better."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(held: list[bytes], kind: np.dtype) -> np.ndarray:
+    parts = [np.frombuffer(b, np.uint8).reshape(kind.itemsize, -1).T for b in held]
+    return np.concatenate([np.zeros((0, kind.itemsize), np.uint8), *parts]).reshape(-1).view(kind)
+
+
+def _windows(text: pa.Array, window: int):
+    """``symbol, name, row, start`` and the symbol's place, for every window of a column of texts."""
     for block in words(text, SPACE_SEPARATED):
         one = block.hashes()
         n = len(one) - window + 1
@@ -51,111 +61,127 @@ def _windows(text: pa.Array, doc: np.ndarray, window: int):
         start = np.arange(n) - block.bounds[block.row[:n]]
         inside = np.arange(n) + window <= block.bounds[block.row[:n] + 1]
         at = least[:n][inside]
-        yield eight[at], whole[inside], doc[block.first_row + block.row[:n]][inside], start[inside], at
+        yield eight[at], whole[inside], block.first_row + block.row[:n][inside], start[inside], at
 
 
-def _earlier(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether another entry of the same key stands earlier."""
-    order = np.lexsort((start, doc, key))
-    k, d, s = key[order], doc[order], start[order]
-    head = np.maximum.accumulate(np.where(np.diff(k, prepend=~k[:1]) != 0, np.arange(len(k)), 0))
-    later = np.zeros(len(k), dtype=bool)
-    later[order] = (d != d[head]) | (s != s[head])
+def _earlier(symbol: np.ndarray, name: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Whether an equal window stands at an earlier ``doc, digest, start``."""
+    order = np.lexsort((*place[::-1], name, symbol))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(symbol[order]) != 0) | (np.diff(name[order]) != 0)
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = np.any([x[order] != x[head] for x in place], axis=0)
     return later
 
 
-def _runs(doc: np.ndarray, start: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
-    """Where runs of neighbouring windows (with the same symbol's place ``at``) begin."""
+def _runs(doc: np.ndarray, digest: np.ndarray, start: np.ndarray, *same: np.ndarray) -> np.ndarray:
+    """Where runs of neighbouring windows that agree in ``same`` begin."""
     new = np.ones(len(doc), dtype=bool)
-    new[1:] = (np.diff(doc) != 0) | (np.diff(start) != 1)
-    if at is not None:
-        new[1:] |= np.diff(at) != 0
+    new[1:] = np.diff(start) != 1
+    for x in (doc, digest, *same):
+        new[1:] |= np.diff(x) != 0
     return np.flatnonzero(new)
 
 
-def _removable(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    first = _runs(doc, start)
+def _removable(doc: np.ndarray, digest: np.ndarray, start: np.ndarray) -> dict[str, pa.Array]:
+    order = np.lexsort((start, digest, doc))
+    doc, digest, start = doc[order], digest[order], start[order]
+    first = _runs(doc, digest, start)
     last = np.append(first[1:], len(doc))[: len(first)] - 1
-    return {"doc": pa.array(doc[first]), "first": pa.array(start[first], pa.int32()), "last": pa.array(start[last], pa.int32())}
+    return {
+        "doc": pa.array(doc[first]), "digest": pa.array(digest[first]),
+        "first": pa.array(start[first], pa.int32()), "last": pa.array(start[last], pa.int32()),
+    }
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc, first, last``: windows starting at words first to last also start earlier.
+def _placed(docs: DataFrame) -> DataFrame:
+    """Add ``doc``, the id or a number after all ids, and ``digest``, which tells texts of one id apart."""
+    return docs.select(
+        "doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.lit(0).cast("long").alias("digest")
+    )
+
+
+def dealt_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Every window in the ``bucket`` where it meets its equals, packed in ``runs`` and ``names``.
 
-    Earlier means a smaller id, or the same document and an earlier word.
     Copies met inside one task are settled there, so that a passage common to
     many documents reaches its bucket once per task and not once per document.
+    Rows without ``runs`` hold the windows found to be copies.
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = np.uint64(1 + chars // BUCKET_CHARS)
-    kept = "bucket long, runs binary, names binary, doc long, first int, last int"
+    buckets = 1 + chars // BUCKET_CHARS
+    kept = "bucket long, runs binary, names binary, doc long, digest long, first int, last int"
 
     def settle(held):
-        symbol, name, doc, start, at = (np.concatenate(x) for x in zip(*held, strict=True))
-        later = _earlier(_pair(symbol, name), doc, start)
-        found = _removable(doc[later], start[later])
-        none = pa.nulls(len(found["doc"]))
-        spread = pa.array(found["doc"].to_numpy() % int(buckets))
-        yield pa.record_batch(
-            {"bucket": spread, "runs": none.cast(pa.binary()), "names": none.cast(pa.binary())} | found
-        )
-        symbol, name, doc, start, at = (x[~later] for x in (symbol, name, doc, start, at))
-        first = _runs(doc, start, at)
+        symbol, name, doc, digest, start, at = (np.concatenate(x) for x in zip(*held, strict=True))
+        later = _earlier(symbol, name, doc, digest, start)
+        found = _removable(doc[later], digest[later], start[later])
+        none = pa.nulls(len(found["doc"]), pa.binary())
+        spread = pa.array(found["doc"].to_numpy() % buckets)
+        yield pa.record_batch({"bucket": spread, "runs": none, "names": none} | found)
+        symbol, name, doc, digest, start, at = (x[~later] for x in (symbol, name, doc, digest, start, at))
+        to = (symbol % np.uint64(buckets)).astype(np.int64)
+        first = _runs(doc, digest, start, at, to)
         run = np.zeros(len(first), dtype=_RUN)
-        run["symbol"], run["doc"], run["start"] = symbol[first], doc[first], start[first]
+        run["symbol"], run["doc"], run["digest"], run["start"] = (x[first] for x in (symbol, doc, digest, start))
         run["n"] = np.diff(np.append(first, len(doc)))
-        bucket = run["symbol"] % buckets
+        bucket = to[first]
         order = np.argsort(bucket, kind="stable")
         length = run["n"][order].astype(np.int64)
         begins = np.cumsum(length) - length
-        places = np.repeat(first[order] - begins, length) + np.arange(len(doc))
-        short = (name[places] >> np.uint64(32)).astype("<u4")
-        cuts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+        name = name[np.repeat(first[order] - begins, length) + np.arange(len(doc))]
+        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         ends = np.append(cuts[1:], len(order))
         run, begins = run[order], np.append(begins, len(doc))
         none = pa.nulls(len(cuts))
         yield pa.record_batch(
             {
-                "bucket": pa.array(bucket[order][cuts].astype(np.int64)),
-                "runs": pa.array([run[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
+                "bucket": pa.array(bucket[order][cuts]),
+                "runs": pa.array([_packed(run[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary()),
                 "names": pa.array(
-                    [short[begins[a] : begins[b]].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()
+                    [name[begins[a] : begins[b]].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()
                 ),
-                "doc": none.cast(pa.int64()), "first": none.cast(pa.int32()), "last": none.cast(pa.int32()),
+                "doc": none.cast(pa.int64()), "digest": none.cast(pa.int64()),
+                "first": none.cast(pa.int32()), "last": none.cast(pa.int32()),
             }
         )
 
     def send(batches):
         held, n = [], 0
         for batch in batches:
-            for found in _windows(batch.column("text"), batch.column("doc").to_numpy(), window):
-                held.append(found)
-                n += len(found[0])
+            doc, digest = (batch.column(c).to_numpy() for c in ("doc", "digest"))
+            for symbol, name, row, start, at in _windows(batch.column("text"), window):
+                held.append((symbol, name, doc[row], digest[row], start, at))
+                n += len(symbol)
                 if n >= CHUNK:
                     yield from settle(held)
                     held, n = [], 0
         if held:
             yield from settle(held)
 
+    return _placed(docs).select("doc", "digest", "text").mapInArrow(send, kept)
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``doc, digest, first, last``: windows starting at words first to last also start earlier.
+
+    Earlier means a smaller id, under one id a smaller digest of the text, or
+    the same text and an earlier word.
+    """
+
     def meet(bucket: pa.Table) -> pa.Table:
         known = bucket.filter(bucket.column("runs").is_valid())
-        run = np.frombuffer(b"".join(known.column("runs").to_pylist()), dtype=_RUN)
-        name = np.frombuffer(b"".join(known.column("names").to_pylist()), dtype="<u4")
+        run = _unpacked(known.column("runs").to_pylist(), _RUN)
+        name = np.frombuffer(b"".join(known.column("names").to_pylist()), dtype="<u8")
         n = run["n"].astype(np.int64)
-        doc = np.repeat(run["doc"], n)
+        symbol, doc, digest = (np.repeat(run[c], n) for c in ("symbol", "doc", "digest"))
         start = np.repeat(run["start"] - (np.cumsum(n) - n), n) + np.arange(len(name))
-        later = _earlier(_pair(np.repeat(run["symbol"], n), name.astype(np.uint64)), doc, start)
-        settled = bucket.filter(bucket.column("runs").is_null()).select(["doc", "first", "last"])
-        return pa.concat_tables([settled, pa.table(_removable(doc[later], start[later]))])
+        later = _earlier(symbol, name, doc, digest, start)
+        settled = bucket.filter(bucket.column("runs").is_null()).select(["doc", "digest", "first", "last"])
+        return pa.concat_tables([settled, pa.table(_removable(doc[later], digest[later], start[later]))])
 
-    return (
-        docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.col("text"))
-        .mapInArrow(send, kept)
-        .groupBy("bucket")
-        .applyInArrow(meet, "doc long, first int, last int")
-    )
+    return dealt_windows(docs, window).groupBy("bucket").applyInArrow(meet, "doc long, digest long, first int, last int")
 
 
 def _without(text: Column, spans: Column, window: int) -> Column:
@@ -188,18 +214,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Words are runs of non-white-space; the kept ones are joined by one space.
     A word goes if any window over it also starts earlier; windows are judged
     on the input.  Texts shorter than a window stay; null texts come back
-    empty.  Rows that share an id are one document at the same places, and
-    rows without an id come after all others.
+    empty.  Rows without an id come after all others.  Different texts under one
+    id, or without one, are documents of their own; rows equal in both are one.
     """
     found = (
         repeated_windows(docs, window)
-        .groupBy("doc")
+        .groupBy("doc", "digest")
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-    place = F.coalesce("doc_id", F.lit(_LAST))
     return (
-        docs.select("doc_id", "text", place.alias("doc"))
-        .join(found, "doc", "left")
+        _placed(docs)
+        .join(found, ["doc", "digest"], "left")
         .select("doc_id", _without(F.col("text"), F.col("spans"), window).alias("cut"))
         .select("doc_id", F.col("cut.kept").alias("text"), "cut.n_words", "cut.n_removed")
     )

@@ -69,6 +69,12 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == expected
 
 
+def test_windows_alike_in_half_their_name_are_told_apart():
+    """Two windows of one symbol whose names share the upper 32 bits."""
+    symbol, name = np.full(3, 7, np.uint64), np.array([2**40 + 1, 2**40 + 2, 2**40 + 1], np.uint64)
+    assert repeats._earlier(symbol, name, np.arange(3), np.zeros(3), np.zeros(3)).tolist() == [False, False, True]
+
+
 def test_benchmark_passage_with_substitutions_is_found(spark):
     item = words(40, 5)
     changed = [("other" if i % 9 == 4 else w) for i, w in enumerate(item)]
