@@ -98,7 +98,7 @@ def _removable(doc: np.ndarray, digest: np.ndarray, start: np.ndarray) -> dict[s
 def _placed(docs: DataFrame) -> DataFrame:
     """Add ``doc``, the id or a number after all ids, and ``digest``, which tells texts of one id apart."""
     return docs.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.lit(0).cast("long").alias("digest")
+        "doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("digest")
     )
 
 
@@ -118,7 +118,7 @@ def dealt_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         later = _earlier(symbol, name, doc, digest, start)
         found = _removable(doc[later], digest[later], start[later])
         none = pa.nulls(len(found["doc"]), pa.binary())
-        spread = pa.array(found["doc"].to_numpy() % buckets)
+        spread = pa.array(found["digest"].to_numpy() % buckets)
         yield pa.record_batch({"bucket": spread, "runs": none, "names": none} | found)
         symbol, name, doc, digest, start, at = (x[~later] for x in (symbol, name, doc, digest, start, at))
         to = (symbol % np.uint64(buckets)).astype(np.int64)

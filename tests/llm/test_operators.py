@@ -75,6 +75,15 @@ def test_windows_alike_in_half_their_name_are_told_apart():
     assert repeats._earlier(symbol, name, np.arange(3), np.zeros(3), np.zeros(3)).tolist() == [False, False, True]
 
 
+def test_repeats_are_cut_only_from_the_text_that_holds_them(spark):
+    """Different texts without an id, and under one id."""
+    passage = " ".join(words(60, 1))
+    for key in (None, 5):
+        texts = [(0, passage), (key, f"{passage} end"), (key, " ".join(words(80, 2))), (key, " ".join(words(70, 3)))]
+        cut = repeats.remove_repeats(frame(spark, texts)).collect()
+        assert sorted((r.n_words, r.n_removed) for r in cut) == [(60, 0), (61, 60), (70, 0), (80, 0)]
+
+
 def test_benchmark_passage_with_substitutions_is_found(spark):
     item = words(40, 5)
     changed = [("other" if i % 9 == 4 else w) for i, w in enumerate(item)]
