@@ -5,7 +5,8 @@ a name for each pair of words, then for each pair of neighbouring names, and so
 on.  Names depend on the words alone, so equal passages get equal names inside,
 wherever they stand.  Of the names of eight words inside a window the least
 is its symbol.  Windows meet by symbol, which also keeps neighbours together:
-one entry carries a run of windows.  Windows
+one entry carries a run of windows.  Windows of very frequent symbols meet by
+the name of the whole window instead, so that no phrase fills a bucket.  Windows
 of equal symbol and name are equal; the first in reading order stays.
 """
 
@@ -22,6 +23,8 @@ WINDOW = 20  # words; at least 16
 SYMBOL = 8
 CHUNK = 1_500_000  # windows compared inside one task before they are sent on
 BUCKET_CHARS = 6_000_000  # about a million words meet in one bucket
+SLOTS = 16  # for each bucket; symbols are counted by slot
+FREQUENT = 250_000  # windows in a slot, above which they are dealt out by name
 _LAST = 2**63 - 1
 
 _RUN = np.dtype([("symbol", "<u8"), ("doc", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("n", "<u2")])
@@ -102,6 +105,23 @@ def _placed(docs: DataFrame) -> DataFrame:
     )
 
 
+def _frequent_slots(docs: DataFrame, slots: int, window: int) -> np.ndarray:
+    """For each slot of symbols, whether more than ``FREQUENT`` windows fall into it."""
+
+    def count(batches):
+        total = np.zeros(slots, dtype=np.int64)
+        for batch in batches:
+            for symbol, *_ in _windows(batch.column("text"), window):
+                total += np.bincount((symbol % np.uint64(slots)).astype(np.int64), minlength=slots)
+        slot = np.flatnonzero(total)
+        yield pa.record_batch({"slot": pa.array(slot), "n": pa.array(total[slot])})
+
+    counted = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    frequent = np.zeros(slots, dtype=bool)
+    frequent[[r.slot for r in counted.where(F.col("n") > FREQUENT).collect()]] = True
+    return frequent
+
+
 def dealt_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every window in the ``bucket`` where it meets its equals, packed in ``runs`` and ``names``.
 
@@ -111,6 +131,9 @@ def dealt_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + chars // BUCKET_CHARS
+    slots = buckets * SLOTS
+    # Fewer characters than this cannot fill a slot.
+    frequent = _frequent_slots(docs, slots, window) if chars > FREQUENT else np.zeros(slots, dtype=bool)
     kept = "bucket long, runs binary, names binary, doc long, digest long, first int, last int"
 
     def settle(held):
@@ -121,7 +144,8 @@ def dealt_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         spread = pa.array(found["digest"].to_numpy() % buckets)
         yield pa.record_batch({"bucket": spread, "runs": none, "names": none} | found)
         symbol, name, doc, digest, start, at = (x[~later] for x in (symbol, name, doc, digest, start, at))
-        to = (symbol % np.uint64(buckets)).astype(np.int64)
+        by_name = frequent[(symbol % np.uint64(slots)).astype(np.int64)]
+        to = (np.where(by_name, name, symbol) % np.uint64(buckets)).astype(np.int64)
         first = _runs(doc, digest, start, at, to)
         run = np.zeros(len(first), dtype=_RUN)
         run["symbol"], run["doc"], run["digest"], run["start"] = (x[first] for x in (symbol, doc, digest, start))

@@ -75,6 +75,26 @@ def test_windows_alike_in_half_their_name_are_told_apart():
     assert repeats._earlier(symbol, name, np.arange(3), np.zeros(3), np.zeros(3)).tolist() == [False, False, True]
 
 
+def test_windows_around_a_frequent_phrase_are_spread(spark, monkeypatch):
+    """Every window holds one phrase; equal windows still meet."""
+    phrases = [" ".join(words(8, 1000 + i)) for i in range(300)]
+    names = []
+    for p in phrases:
+        h = next(tokens.words(pa.array([p]), tokens.SPACE_SEPARATED)).hashes()
+        two = repeats._pair(h[:-1], h[1:])
+        four = repeats._pair(two[:-2], two[2:])
+        names.append(int(repeats._pair(four[:-4], four[4:])[0]))
+    phrase = phrases[int(np.argmin(np.array(names, np.uint64)))]  # the least name becomes the symbol
+    texts = [" ".join(words(12, 2 * i, 10**6)) + f" {phrase} " + " ".join(words(12, 2 * i + 1, 10**6)) for i in range(200)]
+    docs = frame(spark, [*texts, texts[3]])
+    monkeypatch.setattr(repeats, "BUCKET_CHARS", 4_000)
+    monkeypatch.setattr(repeats, "FREQUENT", 500)
+    sizes = repeats.dealt_windows(docs).where("runs is not null").groupBy("bucket").agg(F.sum(F.length("names") / 8).alias("n"))
+    sizes = [r.n for r in sizes.collect()]
+    assert sum(sizes) >= 200 * 13 and max(sizes) < sum(sizes) / 4
+    assert [(r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).where("n_removed > 0").collect()] == [(200, 32)]
+
+
 def test_repeats_are_cut_only_from_the_text_that_holds_them(spark):
     """Different texts without an id, and under one id."""
     passage = " ".join(words(60, 1))
