@@ -114,8 +114,9 @@ def nearest_neighbours(
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Null or zero vectors, those
     with null or non-finite components, rows without an id and vectors of
-    another length than most take no part.  Fewer than ``k`` candidates are
-    all returned.
+    another length than most take no part.  Of the rest, rows that share an id
+    count once, with the least of their vectors (by first component, then
+    second, and so on).  Fewer than ``k`` candidates are all returned.
     """
     used = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(_usable(F.col("embedding")), F.lit(False)))
     used = used.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("is_query"))
@@ -124,7 +125,8 @@ def nearest_neighbours(
     )
     common = sizes.orderBy(F.desc("n"), "size").first()
     size, n, queries = common or (0, 0, 0)
-    used = used.where(F.size("vector") == size)
+    used = used.where(F.size("vector") == size).groupBy("vec_id")
+    used = used.agg(F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query"))
     shards, blocks = 1 + n // SHARD, 1 + queries // BLOCK
     deal = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     trees = _packed(used.withColumn("shard", deal(shards)), "shard", build_tree)

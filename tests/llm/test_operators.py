@@ -131,6 +131,14 @@ def test_nearest_neighbours_match_brute_force(spark, n):
     assert not {k for k in got if k < n}
 
 
+def test_repeated_vectors_count_once(spark):
+    """A query and a neighbour present twice, the neighbour with two vectors."""
+    rows = [(i, [1.0, float(i)]) for i in range(30)] + [(0, [1.0, 0.0]), (2, [1.0, 2.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, i, float(i)) for i in range(1, 11)]
+
+
 def test_personal_data_and_redaction(spark):
     text = "é mail a.b@c.example, ip 10.0.0.1 and 300.1.1.1, +1 (555) 010-9999 card 4111 1111 1111 1111."
     found = pii.find_personal_data(frame(spark, [text, *ODD]), "doc_id").collect()
