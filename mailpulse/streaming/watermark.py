@@ -1,8 +1,9 @@
 """Per-mailbox daily sentiment over a stream, finalised after a lateness bound.
 
 A member is late when it was written more than ``lateness_days`` after its
-message's UTC day ended.  That depends on the member alone, so every run drops
-the same ones.  A day closes at its end plus the bound; its row is appended
+message's UTC day ended.  One written before that day began has a wrong date;
+it is left out, as it would close days that are still open.  Both depend on the
+member alone, so every run drops the same ones.  A day closes at its end plus the bound; its row is appended
 once, when days that close a further bound and a day later have been seen.
 Members come in the order they were written, so by then none that counts is
 outstanding.  State is one entry per open (mailbox, day).
@@ -38,7 +39,8 @@ def start_late_entry_daily(
 
     raw = unique_raw_stream(members, archives)
     day = utc_day(parse_mail_date(F.col("date_value")))
-    on_time = with_headers(raw).where(F.col("modified_at") <= closes(day)).select(*raw.columns)
+    begins = F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
+    on_time = with_headers(raw).where(F.col("modified_at").between(begins, closes(day))).select(*raw.columns)
     # Daily means name nobody, so no roster is looked up.
     parsed = Parsed(structure_messages(on_time, RosterMatcher(None, [])), computed=True).messages
     scored = dated(score_messages(parsed, lexicon)).withColumn("closes_at", closes(F.col("date")))

@@ -75,7 +75,8 @@ def test_stream_that_fails_midway_resumes_without_loss(spark, tiny_dir, members,
 
 def test_days_close_after_the_lateness_bound(spark, tmp_path):
     # Made-up messages: (day of March 2001 in the Date header, days until the member was written).
-    arrivals = [[(1, 0), (1, 6)], [(1, 20), (2, 3)], [(30, 1)], [(31, 1)]]
+    # The third is dated four weeks ahead and must not close the days between.
+    arrivals = [[(1, 0), (1, 6), (30, -29)], [(1, 20), (2, 3)], [(30, 1)], [(31, 1)]]
     utc = dt.timezone.utc
     for n, batch in enumerate(arrivals):
         rows = []
