@@ -6,6 +6,7 @@ All texts, addresses, numbers and licence lines here are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import itertools
 import random
 import re
 
@@ -114,6 +115,25 @@ def test_benchmark_passage_with_substitutions_is_found(spark):
     assert decontamination.drop_contaminated(frame(spark, texts), bench).count() == len(texts) - 1
 
 
+def test_every_accepted_substitution_meets_a_seed():
+    masks = [[i for i, keep in enumerate(m) if keep == "1"] for m in decontamination.MASKS]
+    for n in range(decontamination.SHORT, 22):
+        for gone in itertools.combinations(range(n), n // 5):
+            kept = set(range(n)) - set(gone)
+            assert any(all(at + i in kept for i in m) for m in masks for at in range(n))
+
+
+def test_short_partial_and_stretched_benchmark_copies_are_found(spark):
+    long, brief, tiny = words(40, 5, 10**6), words(15, 6, 10**6), words(3, 7, 10**6)
+    pad = " ".join(words(30, 8, 10**6))
+    every_fourth = [("other" if i in (3, 7, 11) else w) for i, w in enumerate(brief)]
+    copies = [long[10:30], brief[:7] + ["new"] + brief[7:], every_fourth, tiny, tiny[:2], long[:12]]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((long, brief, tiny))], "item_id long, text string")
+    docs = frame(spark, [f"{pad} {' '.join(c)} {pad}" for c in copies])
+    found = decontamination.contaminated(decontamination.benchmark_overlaps(docs, bench)).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {0: [0], 1: [1], 2: [1], 3: [2]}
+
+
 @pytest.mark.parametrize("n", [0, 3, 900])
 def test_nearest_neighbours_match_brute_force(spark, n):
     points = np.random.default_rng(1).normal(size=(n, 8)).round(1)
