@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailpulse.llm.alignment import BOTH, align_tokenizers, count_links, groups_text, load_tokenizers
 from mailpulse.llm.decontamination import benchmark_overlaps, contaminated
+from mailpulse.llm.infilling import move_middles, restored
+from mailpulse.llm.inner_products import largest_products
 from mailpulse.llm.licenses import scan_licenses, summarise_notices
 from mailpulse.llm.mixing import mix_corpus
 from mailpulse.llm.neighbours import nearest_neighbours
@@ -74,3 +79,47 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of the documents mixed to tempered source, language and topic weights."""
     return mix_corpus(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document.
+
+    ``tokenizer_dir`` holds both vocabularies; by default it is the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabularies = load_tokenizers(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), *vocabularies)
+    digest = F.when(F.size("steps") > 0, F.sha2(groups_text("first", "second", "steps"), 256)).otherwise("")
+    described = aligned.select(
+        "*",
+        F.size("first").cast("long").alias("n_a"),
+        F.size("second").cast("long").alias("n_b"),
+        F.size(F.filter("steps", lambda s: s == BOTH)).cast("long").alias("n_groups"),
+        F.size("steps").cast("long").alias("n_links"),
+        digest.alias("groups_sha256"),
+    )
+    return count_links(described).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        F.col("best_links").alias("n_best"), F.col("link_counts").alias("count_sum"), "groups_sha256",
+    )
+
+
+def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their middle moved to the end, as lengths and digests."""
+    moved = move_middles(read_table(spark, data_dir, "documents"))
+    original = restored(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        F.col("lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original, 256).alias("restored_sha256"),
+    )
+
+
+def inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products with every fiftieth vector."""
+    return largest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
