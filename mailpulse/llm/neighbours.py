@@ -5,21 +5,20 @@ inner node splits its vectors by their distance from one of them.  By the
 triangle inequality a query can leave out the far side if the boundary is
 further away than its worst neighbour so far.  ``factor`` stretches that
 boundary distance: above one it prunes more and may miss neighbours, at one
-the search is exact.  Queries come in blocks, each searched in every shard.
+the search is exact.  Queries come in blocks, each sent to every shard.
 """
 
 from __future__ import annotations
 
-import pickle
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailpulse.llm.vectors import finite, gathered, matrix, search_shards
+
 LEAF = 256
-SHARD = 20_000  # vectors
-BLOCK = 2_000  # queries
+SHARD = 8192  # vectors
+BLOCK = 1024  # queries
 
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -89,24 +88,6 @@ def search_tree(tree: dict, ids: np.ndarray, queries: np.ndarray, k: int, factor
     return best_id, best
 
 
-def _usable(vector: Column) -> Column:
-    """Whether a vector has only finite components and not just zeros."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return finite & F.exists(vector, lambda x: x != 0)
-
-
-def _packed(rows: DataFrame, key: str, pack) -> DataFrame:
-    """One row per value of ``key``, holding ``pack(ids, vectors)`` as bytes."""
-
-    def one(group: pa.Table) -> pa.Table:
-        vectors = group.column("vector").combine_chunks()
-        points = vectors.flatten().to_numpy().reshape(len(group), -1).astype(float)
-        held = pickle.dumps(pack(group.column("vec_id").to_numpy(), points))
-        return pa.table({key: group.column(key)[:1], f"{key}_data": pa.array([held], pa.binary())})
-
-    return rows.groupBy(key).applyInArrow(one, f"{key} int, {key}_data binary")
-
-
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 10, factor: float = 1.0
 ) -> DataFrame:
@@ -118,7 +99,8 @@ def nearest_neighbours(
     count once, with the least of their vectors (by first component, then
     second, and so on).  Fewer than ``k`` candidates are all returned.
     """
-    used = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(_usable(F.col("embedding")), F.lit(False)))
+    not_zero = F.exists("embedding", lambda x: x != 0)
+    used = vectors.where(F.col("vec_id").isNotNull() & finite(F.col("embedding")) & not_zero)
     used = used.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("is_query"))
     sizes = used.groupBy(F.size("vector").alias("size")).agg(
         F.count("*").alias("n"), F.count_if("is_query").alias("queries")
@@ -129,30 +111,20 @@ def nearest_neighbours(
     used = used.agg(F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query"))
     shards, blocks = 1 + n // SHARD, 1 + queries // BLOCK
     deal = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    trees = _packed(used.withColumn("shard", deal(shards)), "shard", build_tree)
-    asked = _packed(used.where("is_query").withColumn("block", deal(blocks)), "block", lambda *x: x)
-
-    def search(batches):
-        for batch in batches:
-            for tree, block in zip(batch.column("shard_data"), batch.column("block_data"), strict=True):
-                ids, points = pickle.loads(block.as_py())
-                found, away = search_tree(pickle.loads(tree.as_py()), ids, points, k, factor)
-                real = np.isfinite(away)
-                yield pa.record_batch(
-                    {
-                        "query_id": pa.array(np.broadcast_to(ids[:, None], real.shape)[real]),
-                        "vec_id": pa.array(found[real]),
-                        "score": pa.array(away[real]),
-                    }
-                )
+    stored = gathered(used.withColumn("shard", deal(shards)), "shard")
+    asked = gathered(used.where("is_query").withColumn("block", deal(blocks)), "block").drop("block")
 
+    tree: dict = {}  # of the shard at hand: all query blocks of a shard follow each other
+
+    def search(query_ids, queries, ids, points):
+        ids, points = matrix(ids, points)
+        query_ids, queries = matrix(query_ids, queries)
+        if not np.array_equal(tree.get("ids"), ids):
+            tree.update(build_tree(ids, points.astype(float)))
+        found, away = search_tree(tree, query_ids, queries.astype(float), k, factor)
+        real = np.isfinite(away)
+        return np.broadcast_to(query_ids[:, None], real.shape)[real], found[real], away[real]
+
+    found = search_shards(asked, stored, range(shards), search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (
-        trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(asked, "block")
-        .select("shard_data", "block_data")
-        .mapInArrow(search, "query_id long, vec_id long, score double")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
