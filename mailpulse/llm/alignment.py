@@ -15,22 +15,23 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
 from mailpulse.session import fresh_dir
 
 FIRST, SECOND, BOTH = 1, 2, 3  # whose token ends at a step
-TEXTS = 256  # encoded at a time
-LINKS = 1 << 20  # counted at a time, if no text has more
+TEXT_BYTES = 1 << 19  # aligned at a time, if no text is longer
+PROBE = 16  # equal ends in a row before longer stretches are compared at once
+LINKS = 1 << 19  # counted at a time, if no text has more
+ID_BITS = 20  # of a token id
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_GAP = re.compile(r"\s{10000}")
@@ -47,11 +48,11 @@ class Vocabulary:
     """What both kinds of tokenizer share: ``pieces``, the bytes of each id, and where they end in a text."""
 
     @cached_property
-    def _lengths(self) -> list[int]:
-        return list(map(len, self.pieces))
+    def _lengths(self) -> np.ndarray:
+        return np.array([len(p) for p in self.pieces])
 
-    def ends(self, ids: list[int]) -> list[int]:
-        return list(accumulate(map(self._lengths.__getitem__, ids)))
+    def ends(self, ids: np.ndarray) -> list[int]:
+        return np.cumsum(self._lengths[ids]).tolist()
 
 
 @dataclass(frozen=True)
@@ -121,93 +122,137 @@ def load_tokenizers(byte_level: str, pieces: str) -> tuple[ByteLevelTokenizer, P
 
 
 def walk(first: list[int], second: list[int]) -> bytes:
-    """The steps over two ascending lists of token ends that finish at the same place."""
+    """The steps over two ascending lists of token ends that finish at the same place.
+
+    Short stretches are passed token by token; probing pays from ``PROBE`` on.
+    """
     steps = bytearray()
-    at, shift = 0, 0  # of the next token of the first list, and to that of the second
-    while at < len(first):
-        start, size, growing = at, 1, True
-        while size:
-            ahead = first[at : at + size]
-            if ahead and ahead == second[at + shift : at + shift + size]:
-                at += len(ahead)
-                size = 2 * size if growing else size // 2
-            else:
-                size, growing = size // 2, False
-        steps += b"\x03" * (at - start)
-        if at == len(first):
-            break
-        other = at + shift
+    add, n = steps.append, len(first)
+    at = other = run = 0
+    while at < n:
         a, b = first[at], second[other]
-        while a != b:
-            if a < b:
-                steps.append(FIRST)
-                at += 1
-                a = first[at]
-            else:
-                steps.append(SECOND)
-                other += 1
-                b = second[other]
-        steps.append(BOTH)
-        at, shift = at + 1, other - at
+        if a < b:
+            add(FIRST)
+            at += 1
+            run = 0
+        elif a > b:
+            add(SECOND)
+            other += 1
+            run = 0
+        else:
+            add(BOTH)
+            at += 1
+            other += 1
+            run += 1
+            if run == PROBE:
+                skipped = _one_to_one(first, second, at, other - at)
+                steps += b"\x03" * skipped
+                at += skipped
+                other += skipped
+                run = 0
     return bytes(steps)
 
 
+def _one_to_one(first: list[int], second: list[int], start: int, shift: int) -> int:
+    """How many ends from ``start`` on are equal at this index shift, by stretches of doubling size."""
+    at, size, growing = start, PROBE, True
+    while size:
+        ahead = first[at : at + size]
+        if ahead and ahead == second[at + shift : at + shift + size]:
+            at += len(ahead)
+            size = 2 * size if growing else size // 2
+        else:
+            size, growing = size // 2, False
+    return at - start
+
+
+def _parts(ends: np.ndarray, most: int) -> Iterator[slice]:
+    """Rows in runs of at most ``most`` bytes or values, or of one row, given where rows end (0 first)."""
+    start = 0
+    while start < len(ends) - 1:
+        stop = int(np.searchsorted(ends, ends[start] + most, side="right")) - 1
+        yield slice(start, max(stop, start + 1))
+        start = max(stop, start + 1)
+
+
+def groups_text(
+    first: np.ndarray, second: np.ndarray, steps: np.ndarray, bounds: np.ndarray, digits: np.ndarray
+) -> pa.Array:
+    """Groups of tokens between common ends, as ``1,2|3;4|5,6``: ids of both tokenizers.
+
+    Texts stand one after another; ``bounds`` says where their steps start.
+    All ids are written at once, by the table ``digits`` of ``number_words``.
+    """
+    both = np.flatnonzero(steps == BOTH)
+    a_end, b_end = np.cumsum(steps & FIRST, dtype=np.int64)[both], np.cumsum(steps >> 1, dtype=np.int64)[both]
+    a_size, b_size = np.diff(a_end, prepend=0), np.diff(b_end, prepend=0)
+    ids, mark = np.zeros(len(first) + len(second), np.int32), np.full(len(first) + len(second), ord(","), np.uint8)
+    ids[np.arange(len(first)) + np.repeat(b_end - b_size, a_size)] = first
+    ids[np.arange(len(second)) + np.repeat(a_end, b_size)] = second
+    mark[a_end + b_end - b_size - 1] = ord("|")
+    mark[a_end + b_end - 1] = ord(";")
+    groups = np.searchsorted(both, bounds)  # before each text
+    tokens = np.concatenate([[0], a_end + b_end])[groups]
+    mark[tokens[1:][np.diff(tokens) > 0] - 1] = 0
+    written = digits[ids].view(np.uint8).reshape(-1, 8)
+    sizes = np.concatenate([[0], np.cumsum(np.count_nonzero(written, axis=1) + (mark > 0))])
+    written[:, 7] = mark
+    offsets = sizes[tokens].astype(np.int32)
+    data = written.tobytes().translate(None, b"\0")
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def number_words(n: int) -> np.ndarray:
+    """Every number below ``n`` as seven digits and an empty byte, zero bytes in front, in eight bytes."""
+    words, numbers = np.zeros((n, 8), np.uint8), np.arange(n)
+    for place in range(7):
+        left = numbers // 10 ** (6 - place)
+        words[:, place] = np.where((left > 0) | (place == 6), left % 10 + ord("0"), 0)
+    return words.view(np.uint64).ravel()
+
+
 def align_tokenizers(docs: DataFrame, first: ByteLevelTokenizer, second: PieceTokenizer) -> DataFrame:
-    """``doc_id, first, second, steps`` of every document: both lists of token ids, and the walk over them.
+    """How both tokenizers cut every document: ``doc_id, first, second, steps, groups``.
 
-    A space is put before each text, and the strings of special tokens are
-    ordinary text.  Null and empty texts have no tokens, and neither have those
-    that a tokenizer does not give back byte by byte.
+    ``first`` and ``second`` are lists of token ids, ``steps`` is the walk over
+    them, and ``groups`` writes the tokens between common ends as text.  A space
+    is put before each text, and the strings of special tokens are ordinary
+    text.  Null and empty texts have no tokens, and neither have those that a
+    tokenizer does not give back byte by byte.
     """
 
-    def encoded(texts: list[str]) -> Iterator[tuple[list[int], list[int], bytes]]:
+    def encoded(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
         for text, a, b in zip(texts, first.encode([" " + t for t in texts]), second.encode(texts), strict=True):
             whole = b" " + text.encode()
             joined = (b"".join(map(t.pieces.__getitem__, ids)) for t, ids in ((first, a), (second, b)))
             if text and all(j == whole for j in joined):
+                a, b = np.array(a, np.int32), np.array(b, np.int32)
                 yield a, b, walk(first.ends(a), second.ends(b))
             else:
-                yield [], [], b""
+                yield np.zeros(0, np.int32), np.zeros(0, np.int32), b""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digits = number_words(max(len(first.pieces), len(second.pieces)))
         for batch in batches:
-            for start in range(0, len(batch), TEXTS):
-                part = batch.slice(start, TEXTS)
-                rows = list(encoded([t or "" for t in part.column("text").to_pylist()]))
-                columns = {"doc_id": part.column("doc_id")}
-                for i, (name, kind) in enumerate((("first", np.int32), ("second", np.int32), ("steps", np.int8))):
-                    bounds = np.cumsum([0] + [len(r[i]) for r in rows])
-                    values = b"".join(r[i] for r in rows) if i == 2 else [x for r in rows for x in r[i]]
-                    flat = np.frombuffer(values, kind) if i == 2 else np.array(values, kind)
-                    columns[name] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
-                yield pa.record_batch(columns)
+            ends = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()])
+            for rows in _parts(ends, TEXT_BYTES):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                a, b, steps = zip(*encoded(pc.fill_null(part.column("text"), "").to_pylist()), strict=True)
+                flat = np.concatenate(a), np.concatenate(b), np.frombuffer(b"".join(steps), np.int8)
+                bounds = [np.cumsum([0, *map(len, lists)], dtype=np.int32) for lists in (a, b, steps)]
+                lists = (pa.ListArray.from_arrays(pa.array(x), pa.array(y)) for x, y in zip(bounds, flat, strict=True))
+                columns = [part.column("doc_id"), *lists, groups_text(*flat, bounds[2], digits)]
+                yield pa.record_batch(columns, ["doc_id", "first", "second", "steps", "groups"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, first array<int>, second array<int>, steps array<tinyint>"
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(align, schema)
-
-
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where those of each row start."""
-    bounds = column.offsets.to_numpy()
-    return column.values.to_numpy()[bounds[0] : bounds[-1]], bounds - bounds[0]
+    schema = f"doc_id {kind}, first array<int>, second array<int>, steps array<tinyint>, groups string"
+    return docs.select("doc_id", "text").mapInArrow(align, schema)
 
 
-@F.arrow_udf(StringType())
-def groups_text(first: pa.Array, second: pa.Array, steps: pa.Array) -> pa.Array:
-    """Groups of tokens between common ends, as ``1,2|3;4|5,6``: ids of both tokenizers."""
-    texts = []
-    for a, b, s in zip(first, second, steps, strict=True):
-        a, b = (list(map(str, x.values.to_numpy().tolist())) for x in (a, b))
-        s = s.values.to_numpy()
-        both = s == BOTH
-        ends = zip(np.cumsum(s & FIRST)[both].tolist(), np.cumsum(s >> 1)[both].tolist(), strict=True)
-        groups, i, j = [], 0, 0
-        for m, n in ends:
-            groups.append(f"{a[i]}|{b[j]}" if m - i == n - j == 1 else f"{','.join(a[i:m])}|{','.join(b[j:n])}")
-            i, j = m, n
-        texts.append(";".join(groups))
-    return pa.array(texts, pa.string())
+def _flat(column: pa.ListArray) -> np.ndarray:
+    """All values of a list column."""
+    ends = column.offsets.to_numpy()
+    return column.values.to_numpy()[ends[0] : ends[-1]]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -217,7 +262,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     number of rows that hold it linked.  ``link_counts`` sums it over a row's
     links; ``best_links`` are those whose count is the highest of their first
     id, ties included.  The columns ``first``, ``second`` and ``steps`` are
-    dropped, all others stay.
+    dropped, all others stay.  Ids must be below 2^20.
 
     Rows are packed, each pack with a list of its distinct pairs, so that only
     those lists are shuffled and joined with the counts, not every link.
@@ -229,23 +274,18 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = batch.column("steps").offsets.to_numpy()
-            start = 0
-            while start < len(batch):
-                stop = int(np.searchsorted(ends, ends[start] + LINKS, side="right")) - 1
-                stop = min(max(stop, start + 1), len(batch))
-                yield packed(batch.slice(start, stop - start))
-                start = stop
+            for rows in _parts(batch.column("steps").offsets.to_numpy(), LINKS):
+                yield packed(batch.slice(rows.start, rows.stop - rows.start))
 
     def packed(part: pa.RecordBatch) -> pa.RecordBatch:
-        first, second = (_flat(part.column(c))[0].astype(np.int64) for c in ("first", "second"))
-        steps, bounds = _flat(part.column("steps"))
+        first, second, steps = (_flat(part.column(c)) for c in ("first", "second", "steps"))
         # Every text ends with a common end, so the tokens of all rows can be counted through.
-        pair = first[np.cumsum(steps & FIRST) - (steps & FIRST)] << 32 | second[np.cumsum(steps >> 1) - (steps >> 1)]
-        pairs, number = np.unique(pair, return_inverse=True)
-        row = np.repeat(np.arange(len(part)), np.diff(bounds))
-        held, times = np.unique(row * max(1, len(pairs)) + number, return_counts=True)
-        row, link = np.divmod(held, max(1, len(pairs)))
+        a, b = steps & FIRST, steps >> 1
+        pair = first[np.cumsum(a) - a].astype(np.int64) << ID_BITS | second[np.cumsum(b) - b]
+        row = np.repeat(np.arange(len(part)), np.diff(part.column("steps").offsets.to_numpy()))
+        held, times = np.unique(row << 2 * ID_BITS | pair, return_counts=True)
+        row = held >> 2 * ID_BITS
+        pairs, link = np.unique(held & (1 << 2 * ID_BITS) - 1, return_inverse=True)
         lists = {
             "rows": part.column("row"),
             "bounds": np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32),
@@ -277,7 +317,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     pairs = packs.select("pack", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "held"))
     pairs = pairs.select("pack", "place", "held.pairs", "held.docs")
     counts = pairs.groupBy("pairs").agg(F.sum("docs").alias("count"))
-    first_id = F.shiftright("pairs", 32).alias("first_id")
+    first_id = F.shiftright("pairs", ID_BITS).alias("first_id")
     # One row for each id of the first vocabulary, whatever the corpus.
     highest = F.broadcast(counts.groupBy(first_id).agg(F.max("count").alias("highest")))
     rated = counts.withColumn("first_id", first_id).join(highest, "first_id")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailpulse.llm.alignment import BOTH, align_tokenizers, count_links, groups_text, load_tokenizers
+from mailpulse.llm.alignment import BOTH, align_tokenizers, count_links, load_tokenizers
 from mailpulse.llm.decontamination import benchmark_overlaps, contaminated
 from mailpulse.llm.infilling import move_middles, restored
 from mailpulse.llm.inner_products import largest_products
@@ -90,9 +90,9 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabularies = load_tokenizers(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     aligned = align_tokenizers(read_table(spark, data_dir, "documents"), *vocabularies)
-    digest = F.when(F.size("steps") > 0, F.sha2(groups_text("first", "second", "steps"), 256)).otherwise("")
+    digest = F.when(F.size("steps") > 0, F.sha2("groups", 256)).otherwise("")
     described = aligned.select(
-        "*",
+        *("doc_id", "first", "second", "steps"),
         F.size("first").cast("long").alias("n_a"),
         F.size("second").cast("long").alias("n_b"),
         F.size(F.filter("steps", lambda s: s == BOTH)).cast("long").alias("n_groups"),

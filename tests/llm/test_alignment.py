@@ -58,8 +58,7 @@ def test_links_and_counts_match_byte_ranges(spark, vocabularies, monkeypatch):
     monkeypatch.setattr(alignment, "LINKS", 50)  # several packs
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, first int, pack string")
     aligned = alignment.align_tokenizers(docs, *vocabularies)
-    groups = alignment.groups_text("first", "second", "steps")
-    rows = {r.doc_id: r for r in aligned.withColumn("groups", groups).collect()}
+    rows = {r.doc_id: r for r in aligned.collect()}
     links, counts = {}, Counter()
     for i, text in enumerate(TEXTS):
         a, b = ([v.pieces[t] for t in ids] for v, ids in zip(vocabularies, (rows[i].first, rows[i].second)))
