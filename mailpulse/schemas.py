@@ -38,6 +38,23 @@ SERIES_POINT = T.StructType(
     ]
 )
 
+# Every raw message with its parsed fields; written partitioned by outcome, so
+# a table without messages has no file to read the columns from.
+PARSED = T.StructType(
+    [
+        T.StructField("mailbox", T.StringType()),
+        T.StructField("message_id", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+        *(T.StructField(name, PEOPLE) for name in ("senders", "to", "cc", "bcc")),
+        T.StructField("subject", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
+# Messages read from zip archives, likewise.
+OPENED = T.StructType([T.StructField(name, T.StringType()) for name in ("path", "mailbox", "entry", "text", "problem", "outcome")])
+
 MESSAGE_COLUMNS = ["mailbox", "message_id", "sent_at", "senders", "to", "cc", "bcc", "subject", "body"]
 SCORED_COLUMNS = ["mailbox", "message_id", "sent_at", "senders", "recipients", "subject", "sentiment"]
 SERIES_COLUMNS = ["date", "sentiment", "close", "high", "low"]

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.operators.messages import Parsed, structure_messages
 from mailpulse.operators.participants import RosterMatcher
+from mailpulse.schemas import PARSED
 from mailpulse.streaming.sources import trigger_of, unique_raw_stream
 
 
@@ -40,8 +41,7 @@ def start_ingest(
 
 def ingested(spark: SparkSession, table_dir: str) -> Parsed:
     """The parsed table built so far, without the batch folder column."""
-    table = spark.read.parquet(f"{table_dir}/parsed").drop("batch")
-    return Parsed(table)
+    return Parsed(spark.read.schema(PARSED).parquet(f"{table_dir}/parsed"))
 
 
 def run_ingest(members, archives, matcher, table_dir: str, checkpoint_dir: str) -> DataFrame:
