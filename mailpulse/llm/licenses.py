@@ -96,7 +96,7 @@ def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Dat
                 "key": [n.words[i] for i in n.key], "rare": n.words[first], "rare_at": first,
                 "next": n.words[second], "next_at": second,
             }
-        )
+        )
     postings = F.from_json(
         F.lit(json.dumps(index)),
         "array<struct<label string, base boolean, words array<string>, key_at int, key array<string>,"

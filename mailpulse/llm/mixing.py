@@ -88,7 +88,7 @@ def mix_corpus(docs: DataFrame, keep: float = 0.5, power: float = 0.7, seed: int
     placed = docs.select(
         F.struct(*(F.col(c) for c in docs.columns if c not in ("probability", "repeat"))).alias("doc"),
         group("source"), group("lang"), topic(F.col("text")).alias("topic"), F.size(words).alias("tokens"),
-    ).where(F.trim("text") != "")
+    ).where(F.trim("text") != "")
     cells = stored(placed.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
     raked = rake(cells, {d: tempered_targets(cells, d, power) for d in DIMENSIONS})
     total = cells.agg(F.sum("tokens")).first()[0] or 0

@@ -56,7 +56,7 @@ KINDS = (
 TELLING_WORDS = (
     "account", "call", "card", "contact", "email", "fax", "key", "login", "mail", "mobile",
     "passport", "password", "phone", "secret", "ssn", "tel", "token", "user",
-)
+)
 
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 LABELERS = ("shape", "gazetteer", "context", "mixed")
@@ -70,7 +70,7 @@ def _valid(kind: Column, value: Column) -> Column:
     luhn = F.aggregate(
         F.transform(F.filter(F.split(digits, ""), lambda c: c != ""), lambda c, i: doubled(c.cast("int"), i)),
         F.lit(0), lambda total, d: total + d,
-    )
+    )
     part = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
     return (
         F.when(kind == "ip", value.rlike(rf"^{part}(?:\.{part}){{3}}$"))
@@ -122,7 +122,7 @@ def _votes(text: Column, span: Column) -> Column:
         vote(before.rlike(rf"(?:^|[^a-z])(?:{'|'.join(TELLING_WORDS)})[^a-z]"), F.lit(False)).alias("gazetteer"),
         vote(before.rlike("[:=][\"'\\x20]*$"), (span.kind == "number") & before.rlike("[0-9]\\x20*$")).alias("context"),
         vote((digits > 0) & (digits < length) | (digits >= 9), digits * 8 < length).alias("mixed"),
-    )
+    )
 
 
 def candidate_spans(docs: DataFrame, *keep: str) -> DataFrame:

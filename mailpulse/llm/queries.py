@@ -102,7 +102,7 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return count_links(described).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
         F.col("best_links").alias("n_best"), F.col("link_counts").alias("count_sum"), "groups_sha256",
-    )
+    )
 
 
 def infilling(spark: SparkSession, data_dir: str) -> DataFrame:

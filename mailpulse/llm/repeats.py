@@ -95,7 +95,7 @@ def _removable(doc: np.ndarray, digest: np.ndarray, start: np.ndarray) -> dict[s
     return {
         "doc": pa.array(doc[first]), "digest": pa.array(digest[first]),
         "first": pa.array(start[first], pa.int32()), "last": pa.array(start[last], pa.int32()),
-    }
+    }
 
 
 def _placed(docs: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def dealt_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 ),
                 "doc": none.cast(pa.int64()), "digest": none.cast(pa.int64()),
                 "first": none.cast(pa.int32()), "last": none.cast(pa.int32()),
-            }
+            }
         )
 
     def send(batches):

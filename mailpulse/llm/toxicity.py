@@ -167,7 +167,7 @@ def build_index(docs: DataFrame, examples: DataFrame, how: Settings = Settings()
         np.searchsorted(term[at], np.arange(len(terms) + 1)), example[at] // BLOCK,
         np.maximum.reduceat(weight, at) if len(at) else weight,
         ids, toxic, rate, float(rate if silent is None else silent),
-    )
+    )
 
 
 def nearest(index: ExampleIndex, term: np.ndarray, weight: np.ndarray, k: int):

@@ -36,7 +36,7 @@ def test_results_match_brute_force(spark, monkeypatch, spread):
     odd = [
         (900, None), (901, []), (902, [1.0] * 4), (903, [float("nan")] * 9), (904, [float("inf")] * 9),
         (905, [None] * 9), (906, [3e38] * 9), (None, [9.0] * 9), rows[0], rows[0],
-    ]
+    ]
     table = spark.createDataFrame([(i, v, 1) for i, v in rows + odd], SCHEMA)
     found = inner_products.largest_products(table, F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, lambda i: i % 10 == 0, 5)

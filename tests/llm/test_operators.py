@@ -164,7 +164,7 @@ def test_personal_data_and_redaction(spark):
     found = pii.find_personal_data(frame(spark, [text, *ODD]), "doc_id").collect()
     assert {(s.kind, text[s.start : s.end]) for s in found[0].base} == {
         ("email", "a.b@c.example"), ("ip", "10.0.0.1"), ("phone", "+1 (555) 010-9999"), ("card", "4111 1111 1111 1111"),
-    }
+    }
     assert all(not r.base for r in found[1:])
     clean = pii.redact_personal_data(frame(spark, [text, *ODD]))
     assert clean.columns == frame(spark, []).columns and clean.where("text is null").count() == 1
@@ -241,7 +241,7 @@ def test_nearest_examples_are_exact():
     index = toxicity.ExampleIndex(
         place[:12], np.ones(12), np.searchsorted(term, place), example, weight, np.searchsorted(term[at], place),
         example[at] // toxicity.BLOCK, np.maximum.reduceat(weight, at), np.arange(len(dense)), np.zeros(len(dense)), 0, 0,
-    )
+    )
     for q in dense[::50]:
         _, cosine = toxicity.nearest(index, np.flatnonzero(q), q[q > 0], 10)
         assert np.allclose(cosine, np.sort(dense @ q)[::-1][:10])
