@@ -25,6 +25,7 @@ from mailpulse.operators.series import complete_pairs as keep_complete, daily_se
 from mailpulse.operators.series import mailbox_daily_sentiment, mailbox_price_join, person_price_join
 from mailpulse.operators.series import series_extent as extent
 from mailpulse.plans.models import labelled_sentences, saved_sentence_model, score_with_model
+from mailpulse.plans.spam import ham_messages, trained_spam_model
 from mailpulse.plans.study import MailStudy
 from mailpulse.schemas import OPENED
 from mailpulse.session import fresh_dir, work_root
@@ -467,20 +468,8 @@ def train_test_split(spark, data_dir):
     return spam.train_test_split(load_corpus(_tables(spark, data_dir).spam_corpus))
 
 
-def _trained(t: MailTables):
-    """The model trained on the training share, and the tokenised corpus with ``label`` and ``train``.
-
-    The tokenised corpus is checkpointed once: training makes several passes
-    over it and scoring one more, and tokenising is the costly part.
-    """
-    work_root(t.spark)
-    docs = spam.train_test_split(load_corpus(t.spam_corpus), keep_text=True)
-    tokens = spam.corpus_tokenize(docs, t.stop_words, carry=("label", "train")).checkpoint()
-    return spam.spam_train(tokens.where("train")), tokens
-
-
 def spam_train(spark, data_dir):
-    model, _ = _trained(_tables(spark, data_dir))
+    model, _ = trained_spam_model(_tables(spark, data_dir))
     return model.likelihoods()
 
 
@@ -490,16 +479,16 @@ def _test_scores(model: spam.SpamModel, tokens: DataFrame) -> DataFrame:
 
 
 def spam_score(spark, data_dir):
-    return _test_scores(*_trained(_tables(spark, data_dir)))
+    return _test_scores(*trained_spam_model(_tables(spark, data_dir)))
 
 
 def spam_accuracy(spark, data_dir):
-    return spam.spam_accuracy(_test_scores(*_trained(_tables(spark, data_dir))))
+    return spam.spam_accuracy(_test_scores(*trained_spam_model(_tables(spark, data_dir))))
 
 
 def spam_model_training(spark, data_dir):
     """Held-out accuracy; the trained model is saved for the spam filter."""
-    model, tokens = _trained(_tables(spark, data_dir))
+    model, tokens = trained_spam_model(_tables(spark, data_dir))
     model.save(fresh_dir(spark, "spam_model"))
     right = (F.col("prediction") == F.col("label")).cast("double").alias("right")
     trained_on = tokens.where("train").select(F.lit(None).cast("double").alias("right"))
@@ -510,25 +499,16 @@ def spam_model_training(spark, data_dir):
 
 def spam_model_store(spark, data_dir):
     """Train, save and reload the model; returns the reloaded per-term table."""
-    model, _ = _trained(_tables(spark, data_dir))
+    model, _ = trained_spam_model(_tables(spark, data_dir))
     path = fresh_dir(spark, "spam_model_store")
     model.save(path)
     return spam.SpamModel.load(spark, path).likelihoods()
 
 
-def _ham(study: MailStudy):
-    t = study.tables
-    model, _ = _trained(t)
-    path = study.path("spam_model")
-    model.save(path)
-    reloaded = spam.SpamModel.load(study.spark, path)
-    return study.stage("ham", lambda: spam.spam_filter(study.messages(), t.stop_words, reloaded))
-
-
 def spam_filter_messages(spark, data_dir):
     """Ham messages (all parsed columns are written to the ham table)."""
     study = _study(spark, data_dir, "spam_filter_messages")
-    ham = _ham(study)
+    ham = ham_messages(study)
     before = study.messages().groupBy("mailbox").count().withColumnRenamed("count", "parsed")
     after = ham.groupBy("mailbox").count().withColumnRenamed("count", "ham")
     study.stage("ham_counts", lambda: before.join(after, "mailbox", "left"))
@@ -537,13 +517,13 @@ def spam_filter_messages(spark, data_dir):
 
 def mailbox_spam_share(spark, data_dir):
     study = _study(spark, data_dir, "mailbox_spam_share")
-    return reports.mailbox_spam_share(study.messages(), _ham(study), study.mailboxes())
+    return reports.mailbox_spam_share(study.messages(), ham_messages(study), study.mailboxes())
 
 
 def ham_correlation_report(spark, data_dir):
     """The correlation report over the messages the spam filter keeps."""
     study = _study(spark, data_dir, "ham_correlation_report")
-    ham_ids = _ham(study).select("message_id")
+    ham_ids = ham_messages(study).select("message_id")
     scored = study.scored().join(ham_ids, "message_id", "left_semi")
     series = mailbox_price_join(mailbox_daily_sentiment(scored), study.mailboxes(), study.prices)
     return stats.correlation_report(series, study.mailboxes())
@@ -595,7 +575,7 @@ def streaming_spam_filter(spark, data_dir):
 
     t = _tables(spark, data_dir)
     run_dir = fresh_dir(spark, "streaming_spam_filter")
-    model, _ = _trained(t)
+    model, _ = trained_spam_model(t)
     model.save(f"{run_dir}/model")
     query = start_spam_filter(
         _member_stream(spark, data_dir),
