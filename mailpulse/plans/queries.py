@@ -24,6 +24,7 @@ from mailpulse.operators.sentiment import score_messages as score, sentence_spli
 from mailpulse.operators.series import complete_pairs as keep_complete, daily_sentiment, date_range_filter
 from mailpulse.operators.series import mailbox_daily_sentiment, mailbox_price_join, person_price_join
 from mailpulse.operators.series import series_extent as extent
+from mailpulse.plans import incremental
 from mailpulse.plans.models import labelled_sentences, saved_sentence_model, score_with_model
 from mailpulse.plans.spam import ham_messages, trained_spam_model
 from mailpulse.plans.study import MailStudy
@@ -430,6 +431,33 @@ def mailbox_catalog(spark, data_dir):
     return reports.mailbox_catalog(_study(spark, data_dir, "mailbox_catalog").correlations())
 
 
+def delivery_impact_report(spark, data_dir):
+    """What a new delivery of archives changes in each mailbox's correlation.
+
+    The finished study is stored by mailbox, and the delivery is merged into it.
+    """
+    study = _study(spark, data_dir, "delivery_impact_report")
+    scored = incremental.scored_table(spark, study.path("scored_store"))
+    series = incremental.series_table(spark, study.path("series_store"))
+    incremental.merge_scored(scored, series, study.scored())
+    known = study.mailboxes()
+    before = study.stage("before", lambda: incremental.mailbox_correlations(series.read(), known, study.prices))
+
+    volumes = study.tables.archive_volumes
+    message_id = F.concat("path", F.lit("/"), "entry").alias("message_id")
+
+    def delivered() -> DataFrame:
+        raw = open_volumes(volumes).where("problem is null").select("mailbox", message_id, "text")
+        return score(msg.parse_messages(raw, study.roster).messages, study.lexicon)
+
+    new = study.stage("delivered", delivered)
+    incremental.merge_scored(scored, series, new)
+    touched = new.select("mailbox").distinct()
+    after = incremental.mailbox_correlations(series.read_where(touched), touched, study.prices)
+    names = known.union(arch.mailbox_list(arch.archive_scan(volumes))).distinct()
+    return incremental.delivery_impact(before, after, new, names)
+
+
 # Spam ---------------------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Archive listing, member extraction, exports and the keyed upsert.
+"""Archive listing, member extraction and exports.
 
 Archive names, members and texts are made up for the tests.
 """
@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from mailpulse.sinks import series_files, tables
+from mailpulse.sinks import series_files
 from mailpulse.sources import archives as arch
 
 TS = dt.datetime(2001, 3, 6, 12, 0)
@@ -92,13 +92,3 @@ def test_correlation_export_round_trip(spark, tmp_path):
     path = str(tmp_path / "corr")
     series_files.correlation_export(df, path)
     assert sorted(tuple(r) for r in series_files.correlation_load(spark, path).collect()) == sorted(rows)
-
-
-def test_upsert_replaces_by_key(spark, tmp_path):
-    table = str(tmp_path / "t")
-    first = spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int")
-    tables.upsert(spark, table, first, "k")
-    second = spark.createDataFrame([("k2", 20), ("k3", 30), ("k3", 30)], "k string, v int")
-    tables.upsert(spark, table, second, "k")
-    got = sorted(tuple(r) for r in tables.read_current(spark, table).collect())
-    assert got == [("k1", 1), ("k2", 20), ("k3", 30)]
