@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mailpulse.session import work_root
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order."""
     spark = df.sparkSession
     work_root(spark)
@@ -28,6 +28,15 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind))
         .drop("_part", "_local", "_offset")
     )
+
+
+def first_of_each(df: DataFrame, group: str, order: list[Column], n: int, name: str = "position") -> DataFrame:
+    """The first ``n`` rows of every group by ``order``, numbered from 1.
+
+    Spark keeps at most ``n`` rows of a group in each task before it shuffles.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return df.withColumn(name, place).where(F.col(name) <= n)

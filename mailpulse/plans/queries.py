@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from mailpulse import config
 from mailpulse.operators import messages as msg
 from mailpulse.operators import reports, sketches, smoothing, spam, stats, studies, weekly
+from mailpulse.operators.mailboxes import mailbox_pages
 from mailpulse.operators.participants import RosterMatcher
-from mailpulse.operators.ranking import global_rank
+from mailpulse.operators.ranking import first_of_each, global_rank
 from mailpulse.operators.sentiment import Lexicon, polarity_vote as vote, sentence_score as score_sentences
 from mailpulse.operators.sentiment import score_messages as score, sentence_split as split_sentences
 from mailpulse.operators.series import complete_pairs as keep_complete, daily_sentiment, date_range_filter
@@ -176,6 +177,14 @@ def parse_messages(spark, data_dir):
     return study.messages()
 
 
+def mailbox_nest(spark, data_dir):
+    """Each mailbox's messages in order of time, in pages; the written ones hold every parsed column."""
+    study = _study(spark, data_dir, "mailbox_nest")
+    pages = study.stage("pages", lambda: mailbox_pages(study.messages(), study.mailboxes()))
+    shown = lambda m: F.struct(*(m[c].alias(c) for c in ("message_id", "sent_at", "subject", "body")))
+    return pages.select("mailbox", "page", F.transform("messages", shown).alias("messages"))
+
+
 def retention_counts(spark, data_dir):
     study = _study(spark, data_dir, "retention_counts")
     return reports.retention_counts(study.parsed().table, study.mailboxes())
@@ -413,6 +422,24 @@ def series_load(spark, data_dir):
     return _loaded_series(spark, data_dir, "series_load")
 
 
+def mailbox_select(spark, data_dir, name=None):
+    """The stored daily series of one mailbox: ``name``, or the one whose correlation rests on the most days."""
+    study = _study(spark, data_dir, "mailbox_select")
+    if name is None:
+        ranked = study.correlations().orderBy(F.desc("points"), "mailbox").first()
+        name = ranked.mailbox if ranked else config.OVERALL_SERIES
+    study.overall_series()
+    study.mailbox_series()
+    return series_files.select_series(spark, study.path("series_json"), study.path("mailbox_series_json"), name)
+
+
+def series_sort(spark, data_dir, days=20):
+    """The first complete days of every series, in order."""
+    pairs = keep_complete(_loaded_series(spark, data_dir, "series_sort"))
+    first = first_of_each(pairs, "mailbox", [F.col("date")], days)
+    return first.select("mailbox", "position", "date", "sentiment", "close")
+
+
 def complete_pairs(spark, data_dir):
     return keep_complete(_loaded_series(spark, data_dir, "complete_pairs"))
 

@@ -51,6 +51,13 @@ def series_load(spark: SparkSession, overall_path: str, mailbox_path: str) -> Da
     return read_series(spark, overall_path, False).unionByName(read_series(spark, mailbox_path, True))
 
 
+def select_series(spark: SparkSession, overall_path: str, mailbox_path: str, name: str) -> DataFrame:
+    """The exported series of one mailbox, or the overall one; only its file is read.  Unknown names give no rows."""
+    if name == OVERALL_SERIES:
+        return read_series(spark, overall_path, False)
+    return read_series(spark, mailbox_path, True).where(F.col("mailbox") == name)
+
+
 def correlation_export(correlations: DataFrame, path: str) -> None:
     """One JSON object keyed by column, then by mailbox."""
     obj = correlations.agg(
