@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailpulse.config import STATS_FIRST_DAY, STATS_LAST_DAY
+from mailpulse.config import OVERALL_SERIES, STATS_FIRST_DAY, STATS_LAST_DAY
 from mailpulse.operators.ranking import global_rank
-from mailpulse.operators.series import date_range_filter
+from mailpulse.operators.series import date_range_filter, dated
 
 
 def pearson(x: str, y: str) -> Column:
@@ -61,6 +61,20 @@ def grouped_correlation(series: DataFrame, groups: DataFrame, x: str, y: str) ->
     return groups.join(per, keys, "left").fillna(0, ["points"])
 
 
+def score_correlations(scored: DataFrame, scores: list[str], mailboxes: DataFrame, prices: DataFrame) -> DataFrame:
+    """(mailbox, score, correlation, points): how daily means of several scores follow the close.
+
+    ``scored`` has one column for each score; the company comes as mailbox FULL.
+    """
+    each = F.explode(F.array(*(F.struct(F.lit(s).alias("score"), F.col(s).cast("double").alias("value")) for s in scores)))
+    owner = F.explode(F.array("mailbox", F.lit(OVERALL_SERIES))).alias("mailbox")
+    rows = dated(scored, STATS_FIRST_DAY, STATS_LAST_DAY).select("mailbox", "date", each.alias("s"))
+    daily = rows.select(owner, "date", "s.*").groupBy("mailbox", "score", "date").agg(F.avg("value").alias("value"))
+    names = mailboxes.select(F.explode(F.array("mailbox", F.lit(OVERALL_SERIES))).alias("mailbox")).distinct()
+    groups = names.select("mailbox", F.explode(F.array(*map(F.lit, scores))).alias("score"))
+    return grouped_correlation(daily.join(prices, "date"), groups, "close", "value")
+
+
 def series_correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row (correlation, points) for two columns of one series."""
     return df.agg(pearson(x, y).alias("correlation"), pair_count(x, y).alias("points"))

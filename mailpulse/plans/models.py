@@ -9,14 +9,20 @@ can take its place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from mailpulse.config import MAX_CLASS, MIN_CLASS, SPLIT_SEED, TRAIN_FRACTION
+from mailpulse.config import MAX_CLASS, MIN_CLASS, NEUTRAL_CLASS, SPLIT_SEED, TRAIN_FRACTION
 from mailpulse.functions.text import hash_fraction_below
+from mailpulse.operators.sentiment import sentence_split
 
 JOIN_NEGATED = r"SELECT *, regexp_replace(lower(sentence), r'\bnot ([a-z]+)', 'not_$1') AS joined FROM __THIS__"
 
@@ -48,3 +54,36 @@ def score_with_model(sentences: DataFrame, model: PipelineModel) -> DataFrame:
     """``sentences`` with the model's class from 0 to 4 as ``score``."""
     klass = F.least(F.greatest(F.round("prediction").cast("int"), F.lit(MIN_CLASS)), F.lit(MAX_CLASS))
     return model.transform(sentences).select(*sentences.columns, klass.alias("score"))
+
+
+def score_with_batches(
+    sentences: DataFrame, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_size: int = 1024
+) -> DataFrame:
+    """``sentences`` with the class from 0 to 4 that any model gives them, as ``score``.
+
+    ``load_model`` runs once in each Python worker and returns a function from
+    an array of sentences to an array of numbers, which are rounded to the
+    nearest class.  A network of any library can thus score in batches.  A
+    sentence without a number is neutral.
+    """
+    value = predict_batch_udf(load_model, return_type=DoubleType(), batch_size=batch_size)("sentence")
+    number = F.when(F.isnan(value), NEUTRAL_CLASS).otherwise(F.coalesce(value, F.lit(NEUTRAL_CLASS)))
+    klass = F.least(F.greatest(F.round(number).cast("int"), F.lit(MIN_CLASS)), F.lit(MAX_CLASS))
+    return sentences.withColumn("score", klass)
+
+
+def compare_with_word_list(messages: DataFrame, scored: DataFrame, model: PipelineModel) -> DataFrame:
+    """Scored messages with the mean class that ``model`` gives their sentences.
+
+    Returns (mailbox, message_id, sent_at, sentences, list_sentiment, model_sentiment).
+    """
+    classes = score_with_model(sentence_split(messages), model).groupBy("message_id")
+    means = classes.agg(F.count("*").alias("sentences"), F.avg("score").alias("model_sentiment"))
+    return scored.join(means, "message_id", "left").select(
+        "mailbox",
+        "message_id",
+        "sent_at",
+        F.coalesce("sentences", F.lit(0)).alias("sentences"),
+        F.col("sentiment").alias("list_sentiment"),
+        "model_sentiment",
+    )

@@ -26,7 +26,7 @@ from mailpulse.operators.series import complete_pairs as keep_complete, daily_se
 from mailpulse.operators.series import mailbox_daily_sentiment, mailbox_price_join, person_price_join
 from mailpulse.operators.series import series_extent as extent
 from mailpulse.plans import incremental
-from mailpulse.plans.models import labelled_sentences, saved_sentence_model, score_with_model
+from mailpulse.plans.models import compare_with_word_list, labelled_sentences, saved_sentence_model, score_with_model
 from mailpulse.plans.spam import ham_messages, trained_spam_model
 from mailpulse.plans.study import MailStudy
 from mailpulse.schemas import OPENED
@@ -233,6 +233,23 @@ def sentence_model_training(spark, data_dir):
     return result
 
 
+def model_sentiment_study(spark, data_dir):
+    """Each message's sentiment by the model trained on human labels, beside that by the word list.
+
+    How both follow the share price is written as ``score_correlations``.
+    """
+    study = _study(spark, data_dir, "model_sentiment_study")
+    model = saved_sentence_model(labelled_sentences(study.tables.sentence_labels), study.path("sentence_model"))
+    both = study.stage("both_scores", lambda: compare_with_word_list(study.messages(), study.scored(), model))
+    scores = ["list_sentiment", "model_sentiment"]
+    found = study.stage(
+        "score_correlations", lambda: stats.score_correlations(both, scores, study.mailboxes(), study.prices)
+    )
+    for r in found.where(F.col("mailbox") == config.OVERALL_SERIES).collect():
+        log.info("%s and the close: correlation %s over %d days", r.score, r.correlation, r.points)
+    return both.select("mailbox", "message_id", "sentences", *scores)
+
+
 def polarity_vote(spark, data_dir):
     t = _tables(spark, data_dir)
     return vote(_openings(t), Lexicon.build(t.sentiment_terms))
