@@ -73,7 +73,8 @@ def test_stream_that_fails_midway_resumes_without_loss(spark, tiny_dir, members,
     assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
 
 
-def test_days_close_after_the_lateness_bound(spark, tmp_path):
+@pytest.mark.parametrize("max_inline", [20000, 0])
+def test_days_close_after_the_lateness_bound(spark, tmp_path, max_inline):
     # Made-up messages: (day of March 2001 in the Date header, days until the member was written).
     # The third is dated four weeks ahead and must not close the days between.
     arrivals = [[(1, 0), (1, 6), (30, -29)], [(1, 20), (2, 3)], [(30, 1)], [(31, 1)]]
@@ -82,7 +83,7 @@ def test_days_close_after_the_lateness_bound(spark, tmp_path):
         rows = []
         for i, (day, delay) in enumerate(batch):
             sent = dt.datetime(2001, 3, day, 12, tzinfo=utc)
-            text = f"Date: {sent:%a, %d %b %Y %H:%M:%S} +0000 (UTC)\nFrom: a@example.test\nSubject: s\n\nA plain good sentence."
+            text = f"Date: {sent:%a, %d %b %Y %H:%M:%S} +0000 (UTC)\nFrom: a@example.test\nSubject: s\n\nA plain good good good sentence. Good. Nothing"
             rows.append(("/x/a_box.zip", f"m/text_000/{n}.{i}.A.txt", sent + dt.timedelta(days=delay), bytearray(text, "utf-8")))
         files = spark.createDataFrame(rows, "archive string, entry string, modified_at timestamp, content binary")
         files.coalesce(1).write.mode("append").parquet(str(tmp_path / "members"))
@@ -90,7 +91,7 @@ def test_days_close_after_the_lateness_bound(spark, tmp_path):
     start_late_entry_daily(
         member_stream(spark, str(tmp_path / "members"), max_files=1),
         spark.createDataFrame([("/x/a_box.zip", "box")], "path string, mailbox string"),
-        Lexicon.build(words),
+        Lexicon.build(words, max_inline),
         str(tmp_path / "daily"),
         str(tmp_path / "_checkpoint"),
     ).awaitTermination()
