@@ -16,15 +16,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailpulse.session import fresh_dir
+
 # With four fifths of the words in place, at least one of these fits into every
 # item of SHORT words or more, wherever the substituted words are.
 MASKS = ("1111", "11011")
 SHORT = 6
 SHIFT = 2  # words that may be inserted or missing between a seed and another word
 
-# Benchmarks with at most this many seeds are broadcast; larger ones are joined by a shuffle.
-BROADCAST_SEEDS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Overlap:
@@ -85,24 +84,26 @@ def benchmark_overlaps(
     of fewer than ``SHORT`` words must stand there word for word; null and empty
     ones are never found.  Repeated rows on either side count once.
     """
-    items = benchmark.select("item_id", word_numbers(F.col("text")).alias("words")).distinct()
+    keyed = lambda rows, name, key: rows.select(
+        name, word_numbers(F.col("text")).alias("words")
+    ).withColumn(key, F.xxhash64("words"))
+    items, texts = keyed(benchmark, "item_id", "item_key").distinct(), keyed(docs, "doc_id", "text_key")
     size = F.size("words")
     short = [r.n for r in items.select(size.alias("n")).where(F.col("n").between(1, SHORT - 1)).distinct().collect()]
     # A mask named with "=" stands for a whole item.
     masks = {m: size >= SHORT for m in MASKS} | {"=" + "1" * n: size == n for n in sorted(short)}
-    seeds = _seeds(items, masks).select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item"))
-    seeds = seeds.dropDuplicates(["seed", "item_id", "item_at"])
-    if seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    texts = docs.select("doc_id", word_numbers(F.col("text")).alias("words"))
-    begin = F.col("at") - F.col("item_at")
-    found = _in_place(F.col("item"), F.col("words"), begin, leak.stretch)
+    seeds = _seeds(items, masks).select("seed", "item_key", F.col("at").alias("item_at")).distinct()
+    begin = (F.col("at") - F.col("item_at")).alias("begin")
+    hits = _seeds(texts, dict.fromkeys(masks, True)).select("seed", "text_key", "at").join(seeds, "seed")
+    # Only places are joined by seed.  Once they are written, Spark knows how
+    # many there are, and fetches the words of the texts that have any.
+    path = fresh_dir(docs.sparkSession, "benchmark_hits")
+    hits.select("text_key", "item_key", begin).distinct().write.parquet(path)
+    hits = docs.sparkSession.read.parquet(path)
+    both = texts.join(hits, "text_key").join(items.withColumnRenamed("words", "item"), "item_key")
+    found = _in_place(F.col("item"), F.col("words"), F.col("begin"), leak.stretch)
     aligned = (
-        _seeds(texts, dict.fromkeys(masks, True))
-        .join(seeds, "seed")
-        .select("doc_id", "item_id", begin.alias("begin"), found.alias("found"), F.size("item").alias("n"))
-        # Aggregating before the test keeps the comparison out of the join, which
-        # would otherwise hold a copy of the text for each of its words.
+        both.select("doc_id", "item_id", "begin", found.alias("found"), F.size("item").alias("n"))
         .groupBy("doc_id", "item_id", "begin")
         .agg(F.max("found.matched").alias("matched"), F.max("found.densest").alias("densest"), F.max("n").alias("n"))
     )

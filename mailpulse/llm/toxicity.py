@@ -6,8 +6,9 @@ maxima bounds every cosine in a block, so a block is opened only if it may
 hold one of the nearest examples; what is returned is exact.  The neighbours
 vote, weighted by cosine, and the share of toxic votes is the score.
 
-Only words whose documents are toxic far more often than chance allows carry
-weight: without that, nearness would mean a shared topic or language.
+All words of the examples count.  Words whose documents are toxic more often
+than chance explains weigh more: nearness would else mostly mean a shared
+topic or language.
 """
 
 from __future__ import annotations
@@ -27,31 +28,57 @@ BLOCK = 64  # examples in a block of the index
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_examples`` bounds the labelled rows learnt from and ``max_terms``
-    the vocabulary, hence the size of the index that every task receives."""
+    """``max_examples`` bounds the labelled rows learnt from, hence the size of the index that every task receives.
 
-    max_examples: int = 20_000
-    max_terms: int = 5_000
-    min_docs: int = 5
-    min_deviation: float = 5.0  # standard deviations from the base rate
+    A word weighs ``least_weight`` plus a tenth of the square of how many
+    standard deviations its toxic examples exceed their expected number by.
+    """
+
+    max_examples: int = 3_000
+    least_weight: float = 0.1
     neighbours: int = 25
     prior_votes: float = 1.0
 
 
+def _expand(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` up to its ``last``, one range after another."""
+    size = last - first
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 @dataclass(frozen=True)
 class ExampleIndex:
     terms: np.ndarray  # sorted word hashes
-    idf: np.ndarray
-    first: np.ndarray  # postings of term t: first[t] to first[t + 1]
-    example: np.ndarray
-    weight: np.ndarray
-    block_first: np.ndarray  # blocks of term t, likewise
+    term_weight: np.ndarray
+    first: np.ndarray  # blocks of term t: first[t] to first[t + 1]
     block: np.ndarray
     block_max: np.ndarray
+    posting: np.ndarray  # postings of the b-th block of any term: posting[b] to posting[b + 1]
+    example: np.ndarray
+    weight: np.ndarray
     doc_id: np.ndarray  # of each example
     toxic: np.ndarray
-    base_rate: float  # of all examples
-    silent_rate: float  # of examples without any weighted word
+    base_rate: float
+
+    @classmethod
+    def of(cls, terms, term_weight, example, term, weight, doc_id, toxic) -> "ExampleIndex":
+        """Index the ``weight`` of ``term`` numbers in ``example`` numbers."""
+        order = np.lexsort((example, term))
+        term, example, weight = term[order], example[order], weight[order]
+        at = np.flatnonzero(np.diff(term * (len(doc_id) // BLOCK + 1) + example // BLOCK, prepend=-1))
+        return cls(
+            terms,
+            term_weight,
+            np.searchsorted(term[at], np.arange(len(terms) + 1)),
+            example[at] // BLOCK,
+            np.maximum.reduceat(weight, at) if len(at) else weight,
+            np.append(at, len(term)),
+            example,
+            weight,
+            doc_id,
+            toxic,
+            float(toxic.mean()) if len(toxic) else 0.0,
+        )
 
 
 def _term_counts(column: pa.Array, terms: np.ndarray | None = None):
@@ -76,36 +103,6 @@ def _term_counts(column: pa.Array, terms: np.ndarray | None = None):
     return np.concatenate(rows), np.concatenate(found), np.concatenate(counts)
 
 
-def _telling_terms(examples: DataFrame, how: Settings) -> tuple[np.ndarray, float]:
-    """Hashes of the words that set toxic examples apart, and the toxic share."""
-
-    def distinct(batches):
-        for batch in batches:
-            row, term, _ = _term_counts(batch.column("text"))
-            toxic = batch.column("label").to_numpy(zero_copy_only=False)[row]
-            yield pa.record_batch(
-                {"term": pa.array(term.view(np.int64)), "toxic": pa.array(toxic, pa.int32())}
-            )
-
-    n, rate = examples.agg(F.count("*"), F.avg("label")).first()
-    rate = float(rate or 0.0)
-    if not n or rate in (0.0, 1.0):
-        return np.zeros(0, np.uint64), rate
-    docs, toxic = F.count("*"), F.sum("toxic")
-    excess = (toxic - docs * rate) / F.sqrt(docs * rate * (1 - rate))
-    chosen = (
-        examples.select("text", "label")
-        .mapInArrow(distinct, "term long, toxic int")
-        .groupBy("term")
-        .agg(docs.alias("docs"), excess.alias("excess"))
-        .where((F.col("docs") >= how.min_docs) & (F.col("excess") >= how.min_deviation))
-        .orderBy(F.desc("excess"), "term")
-        .limit(how.max_terms)
-        .collect()
-    )
-    return np.sort(np.array([r.term for r in chosen], dtype=np.int64).view(np.uint64)), rate
-
-
 def _document_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many of all documents each term occurs, and how many there are."""
 
@@ -115,87 +112,75 @@ def _document_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray,
             _, term, _ = _term_counts(batch.column("text"), terms)
             seen += np.bincount(term.astype(np.int64), minlength=len(terms))
             n += len(batch)
-        yield pa.record_batch(
-            {"term": pa.array(np.arange(-1, len(terms))), "docs": pa.array(np.append(n, seen))}
-        )
+        held = np.flatnonzero(seen)
+        yield pa.record_batch({"term": pa.array(np.append(held, -1)), "docs": pa.array(np.append(seen[held], n))})
 
-    found = (
-        docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").sum("docs").collect()
-    )
+    found = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    found = found.toArrow()
     counts = np.zeros(len(terms) + 1, dtype=np.int64)
-    for term, n in found:
-        counts[term + 1] = n
-    return counts[1:], int(counts[0])
+    counts[found["term"].to_numpy()] = found["docs"].to_numpy()  # the last place is that of term -1
+    return counts[:-1], int(counts[-1])
 
 
 def build_index(docs: DataFrame, examples: DataFrame, how: Settings = Settings()) -> ExampleIndex:
     """Index ``doc_id, text, label`` examples; inverse document frequencies cover all ``docs``."""
-    terms, rate = _telling_terms(examples, how)
-    df, n_docs = _document_frequency(docs, terms)
-    idf = np.log((1 + n_docs) / (1 + df)) + 1
 
-    def vectors(batches):
+    def distinct(batches):
         for batch in batches:
-            row, term, count = _term_counts(batch.column("text"), terms)
-            bounds = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
-            lists = lambda x, kind: pa.ListArray.from_arrays(pa.array(bounds), pa.array(x, kind))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "label": batch.column("label"),
-                    "term": lists(term.astype(np.int32), pa.int32()),
-                    "n": lists(count.astype(np.int32), pa.int32()),
-                }
-            )
-
-    held = examples.select("doc_id", "label", "text").mapInArrow(
-        vectors, "doc_id long, label int, term array<int>, n array<int>"
-    )
-    rows = sorted(held.where(F.size("term") > 0).collect(), key=lambda r: r.doc_id)
-    silent = held.where(F.size("term") == 0).agg(F.avg("label")).first()[0]
-    ids, toxic = np.array([r.doc_id for r in rows], int), np.array([r.label for r in rows], float)
-    example = np.repeat(np.arange(len(rows)), [len(r.term) for r in rows]).astype(int)
-    term = np.array([t for r in rows for t in r.term], dtype=int)
-    weight = (1 + np.log(np.array([n for r in rows for n in r.n], dtype=float))) * idf[term]
-    weight /= np.sqrt(np.bincount(example, weight**2, len(rows)))[example]
-    order = np.lexsort((example, term))
-    term, example, weight = term[order], example[order], weight[order]
-    key = term * (len(rows) // BLOCK + 1) + example // BLOCK
-    at = np.flatnonzero(np.diff(key, prepend=-1))
-    return ExampleIndex(
-        terms, idf, np.searchsorted(term, np.arange(len(terms) + 1)), example, weight,
-        np.searchsorted(term[at], np.arange(len(terms) + 1)), example[at] // BLOCK,
-        np.maximum.reduceat(weight, at) if len(at) else weight,
-        ids, toxic, rate, float(rate if silent is None else silent),
-    )
+            row, term, count = _term_counts(batch.column("text"))
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(row)), "label": batch.column("label").take(pa.array(row))}
+            yield pa.record_batch(columns | {"term": pa.array(term.view(np.int64)), "n": pa.array(count.astype(np.int32))})
+
+    held = examples.select("doc_id", "label", "text").mapInArrow(distinct, "doc_id long, label int, term long, n int")
+    held = held.toArrow()  # bounded by the number of examples
+    doc_id, label, term, n = (held[c].to_numpy() for c in ("doc_id", "label", "term", "n"))
+    doc_id, at, example = np.unique(doc_id, return_index=True, return_inverse=True)
+    toxic = label[at].astype(float)
+    terms, term = np.unique(term.view(np.uint64), return_inverse=True)
+    df, n_docs = _document_frequency(docs, terms)
+    rate = toxic.mean() if len(toxic) else 0.0
+    within = np.bincount(term, minlength=len(terms))
+    excess = np.bincount(term, toxic[example], len(terms)) - within * rate
+    excess = np.maximum(0, excess / np.sqrt(within * rate * (1 - rate) + 1))
+    term_weight = (np.log((1 + n_docs) / (1 + df)) + 1) * (how.least_weight + excess**2 / 10)
+    weight = (1 + np.log(n)) * term_weight[term]
+    weight /= np.sqrt(np.bincount(example, weight**2, len(doc_id)))[example]
+    order = np.lexsort((_top_term(example, term, weight), _top_term(example, term, within[term])))
+    place = np.argsort(order)  # examples that share their commonest and their heaviest word share blocks
+    return ExampleIndex.of(terms, term_weight, place[example], term, weight, doc_id[order], toxic[order])
+
+
+def _top_term(example: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The term of largest value of each example."""
+    order = np.lexsort((term, value, example))
+    return term[order][np.flatnonzero(np.diff(example[order], append=-1))]
 
 
 def nearest(index: ExampleIndex, term: np.ndarray, weight: np.ndarray, k: int):
     """The ``k`` examples of largest cosine with a vector, ties to the smaller id, and their cosines."""
     n_blocks = len(index.doc_id) // BLOCK + 1
-    bound = np.zeros(n_blocks)
-    for t, w in zip(term, weight, strict=True):
-        part = slice(index.block_first[t], index.block_first[t + 1])
-        bound[index.block[part]] += w * index.block_max[part]
+    entry = _expand(index.first[term], index.first[term + 1])
+    of = np.repeat(weight, index.first[term + 1] - index.first[term])
+    block = index.block[entry]
+    bound = np.bincount(block, of * index.block_max[entry], n_blocks)
     order = np.argsort(-bound, kind="stable")
     order = order[bound[order] > 0]
     best, cosine, least, a, step = np.zeros(0, int), np.zeros(0), 0.0, 0, 8
     while a < len(order):
         opened = order[a : a + step]
-        if len(best) == k and bound[opened[0]] < least - 1e-9:
+        opened = opened[bound[opened] >= least - 1e-9]
+        if not len(opened):
             break
         a, step = a + step, 2 * step
         is_open = np.zeros(n_blocks, dtype=bool)
         is_open[opened] = True
-        scores = np.zeros(n_blocks * BLOCK)
-        for t, w in zip(term, weight, strict=True):
-            part = slice(index.first[t], index.first[t + 1])
-            posted = index.example[part]
-            hit = is_open[posted // BLOCK]
-            scores[posted[hit]] += w * index.weight[part][hit]
+        hit = is_open[block]
+        first, last = index.posting[entry[hit]], index.posting[entry[hit] + 1]
+        posted = _expand(first, last)
+        scores = np.bincount(index.example[posted], np.repeat(of[hit], last - first) * index.weight[posted])
         hit = np.flatnonzero(scores)
         best, cosine = np.concatenate([best, hit]), np.concatenate([cosine, scores[hit]])
-        top = np.lexsort((best, -np.round(cosine, 12)))[:k]
+        top = np.lexsort((index.doc_id[best], -np.round(cosine, 12)))[:k]
         best, cosine = best[top], cosine[top]
         least = cosine[-1] if len(best) == k else 0.0
     return best, cosine
@@ -204,13 +189,13 @@ def nearest(index: ExampleIndex, term: np.ndarray, weight: np.ndarray, k: int):
 def toxicity(index: ExampleIndex, text: Column, how: Settings = Settings()) -> Column:
     """A struct of ``score`` (0 to 1) and ``evidence`` (ids of the three nearest examples).
 
-    Texts without any weighted word, null and empty ones included, score the
-    toxic share of the examples that have none either.
+    Texts without any word of the examples, null and empty ones included,
+    score the toxic share of all examples.
     """
 
     @F.arrow_udf("score double, evidence array<long>")
     def vote(column: pa.Array) -> pa.Array:
-        score = np.full(len(column), index.silent_rate)
+        score = np.full(len(column), index.base_rate)
         evidence: list[list[int]] = [[] for _ in range(len(column))]
         row, term, count = _term_counts(column, index.terms)
         seen: dict[bytes, tuple[float, list[int]]] = {}
@@ -218,7 +203,7 @@ def toxicity(index: ExampleIndex, text: Column, how: Settings = Settings()) -> C
         for a, b in zip(at, np.append(at, len(row))[1:], strict=True):
             key = term[a:b].tobytes() + count[a:b].tobytes()
             if key not in seen:
-                weight = (1 + np.log(count[a:b])) * index.idf[term[a:b]]
+                weight = (1 + np.log(count[a:b])) * index.term_weight[term[a:b]]
                 near, cosine = nearest(index, term[a:b], weight / np.sqrt(weight @ weight), how.neighbours)
                 votes = cosine @ index.toxic[near] + how.prior_votes * index.base_rate
                 seen[key] = (

@@ -227,6 +227,21 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.classify_toxicity(docs, none).where("predicted = 0").count() == 403
 
 
+def test_large_benchmarks_give_the_same_leaks(spark):
+    """Without any broadcast, seeds are shuffled by themselves: no row holds a text for one of its words."""
+    items = [" ".join(words(20, i)) for i in range(5)]
+    texts = [" ".join(words(30, 90 + i)) + " " + items[i % 5] for i in range(12)] + ODD
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = lambda: sorted(map(tuple, decontamination.benchmark_overlaps(frame(spark, texts), bench).collect()))
+    want, before = found(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert {(r[0], r[1]) for r in want} == {(i, i % 5) for i in range(12)}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        assert found() == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_nearest_examples_are_exact():
     """The pruned search against every cosine, on random sparse vectors."""
     draw = np.random.default_rng(3)
@@ -235,13 +250,7 @@ def test_nearest_examples_are_exact():
     dense /= np.linalg.norm(dense, axis=1)[:, None]
     term, example = np.nonzero(dense.T)
     weight = dense.T[term, example]
-    key = term * (len(dense) // toxicity.BLOCK + 1) + example // toxicity.BLOCK
-    at = np.flatnonzero(np.diff(key, prepend=-1))
-    place = np.arange(13)
-    index = toxicity.ExampleIndex(
-        place[:12], np.ones(12), np.searchsorted(term, place), example, weight, np.searchsorted(term[at], place),
-        example[at] // toxicity.BLOCK, np.maximum.reduceat(weight, at), np.arange(len(dense)), np.zeros(len(dense)), 0, 0,
-    )
+    index = toxicity.ExampleIndex.of(np.arange(12), np.ones(12), example, term, weight, np.arange(len(dense)), np.zeros(len(dense)))
     for q in dense[::50]:
         _, cosine = toxicity.nearest(index, np.flatnonzero(q), q[q > 0], 10)
         assert np.allclose(cosine, np.sort(dense @ q)[::-1][:10])
