@@ -12,7 +12,6 @@ from mailpulse.operators.series import date_range_filter, mailbox_daily_sentimen
 from mailpulse.operators.stats import grouped_correlation
 from mailpulse.plans.spam import ham_messages
 from mailpulse.plans.study import MailStudy
-from mailpulse.schemas import OPENED
 from mailpulse.sources.files import DeliveredFiles
 
 log = logging.getLogger(__name__)
@@ -32,9 +31,7 @@ class FileStudy(MailStudy):
         """Raw messages, named by the path of their archive and their place in it."""
         self.mailboxes()
         outcome = F.when(F.col("problem").isNull(), "read").otherwise("unreadable")
-        opened = self.stage(
-            "raw", lambda: self.tables.opened_archives().withColumn("outcome", outcome), ["outcome"], OPENED
-        )
+        opened = self.stage("raw", lambda: self.tables.opened_archives().withColumn("outcome", outcome), ["outcome"])
         message_id = F.concat("path", F.lit("/"), "entry").alias("message_id")
         return opened.where("outcome = 'read'").select("mailbox", message_id, "text")
 

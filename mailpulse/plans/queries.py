@@ -29,7 +29,6 @@ from mailpulse.plans import incremental
 from mailpulse.plans.models import compare_with_word_list, labelled_sentences, saved_sentence_model, score_with_model
 from mailpulse.plans.spam import ham_messages, trained_spam_model
 from mailpulse.plans.study import MailStudy
-from mailpulse.schemas import OPENED
 from mailpulse.session import fresh_dir, work_root
 from mailpulse.sinks import series_files
 from mailpulse.sources import archives as arch
@@ -89,7 +88,7 @@ def zip_archive_extract(spark, data_dir):
     volumes = study.tables.archive_volumes
     study.stage("mailboxes", lambda: arch.mailbox_list(arch.archive_scan(volumes)))
     outcome = F.when(F.col("problem").isNull(), "read").otherwise("unreadable")
-    opened = study.stage("raw", lambda: open_volumes(volumes).withColumn("outcome", outcome), ["outcome"], OPENED)
+    opened = study.stage("raw", lambda: open_volumes(volumes).withColumn("outcome", outcome), ["outcome"])
     problems = opened.where("outcome = 'unreadable'")
     log.warning("%d archives or members cannot be read; see %s", problems.count(), study.path("raw/outcome=unreadable"))
     return opened.where("outcome = 'read'").select("path", "mailbox", "entry", "text")

@@ -14,14 +14,13 @@ import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from mailpulse.operators.messages import KEPT, Parsed, REJECT_REASONS, SHORT, structure_messages
 from mailpulse.operators.participants import RosterMatcher
 from mailpulse.operators.sentiment import Lexicon, score_messages
 from mailpulse.operators.series import daily_price_join, daily_sentiment, mailbox_daily_sentiment, mailbox_price_join
 from mailpulse.operators.stats import correlation_report
-from mailpulse.schemas import PARSED
+from mailpulse.schemas import OPENED, PARSED
 from mailpulse.sinks import series_files
 from mailpulse.sources.archives import archive_scan, mailbox_list, member_audit, raw_messages
 from mailpulse.sources.prices import price_load
@@ -30,6 +29,9 @@ from mailpulse.sources.tables import MailTables
 
 log = logging.getLogger(__name__)
 
+# Columns of the stages written in partitions.
+PARTITIONED = {"parsed": PARSED, "raw": OPENED}
+
 
 def _exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -52,10 +54,10 @@ class MailStudy:
     def done(self, name: str) -> bool:
         return self.resume and _exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
-    def stage(self, name: str, build, partition_by: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
+    def stage(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """The stage table ``name``: written from ``build()`` unless already complete, then read.
 
-        A partitioned stage needs its ``schema``: without rows it has no files.
+        Partitioned stages are read by their declared columns: without rows they have no files.
         """
         path = self.path(name)
         if not self.done(name):
@@ -63,7 +65,7 @@ class MailStudy:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        reader = self.spark.read.schema(PARTITIONED[name]) if partition_by else self.spark.read
         return reader.parquet(path)
 
     def _export(self, name: str, write) -> str:
@@ -110,7 +112,7 @@ class MailStudy:
         if fresh:
             report_unmatchable(self.roster)
         table = self.stage(
-            "parsed", lambda: structure_messages(raw, RosterMatcher.build(self.roster)), ["outcome"], PARSED
+            "parsed", lambda: structure_messages(raw, RosterMatcher.build(self.roster)), partition_by=["outcome"]
         )
         if fresh:
             counts = {r.outcome: r["count"] for r in table.groupBy("outcome").count().collect()}
