@@ -58,7 +58,14 @@ TELLING_WORDS = (
     "passport", "password", "phone", "secret", "ssn", "tel", "token", "user",
 )
 
-_SPAN = "struct<kind:string,start:int,end:int,value:string>"
+_SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
+CONTEXT = 24  # characters before a span that labelers look at
+# Long texts are searched in parts of about 2,000 characters.  A part ends where no
+# pattern can go on: before a character outside all of them, between a letter
+# and a space, or between a space and a plus sign.
+_PART = (
+    r"(?s).{2000}.*?(?:(?=[^A-Za-z0-9._%+@\x20()-])|(?<=[A-Za-z])(?=\x20)|(?<=\x20)(?=\+)|\z)|.+"
+)
 LABELERS = ("shape", "gazetteer", "context", "mixed")
 
 
@@ -80,36 +87,55 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
-def _matches(text: Column, kind: Kind) -> Column:
-    """All non-overlapping matches from the left, with code point offsets."""
-    found = F.regexp_extract_all(text, F.lit(kind.regex), F.lit(0))
-    between = F.transform(F.split(text, kind.regex, -1), lambda gap: F.length(gap))
-    placed = F.aggregate(
-        F.arrays_zip(found.alias("value"), F.slice(between, 1, F.size(found)).alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.lit(None).cast(f"array<{_SPAN}>").alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.length(m["value"])).alias("at"),
+def _parts(text: Column) -> Column:
+    """The text in parts: ``text``, where it begins (``at``) and the characters before it (``lead``)."""
+    part = "struct<text:string,at:int,lead:string>"
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(_PART), F.lit(0)),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("lead"), F.array().cast(f"array<{part}>").alias("parts")),
+        lambda done, t: F.struct(
+            (done["at"] + F.length(t)).alias("at"),
+            F.substring(t, -CONTEXT, CONTEXT).alias("lead"),
             F.concat(
-                F.coalesce(done["spans"], F.array().cast(f"array<{_SPAN}>")),
-                F.array(
-                    F.struct(
-                        F.lit(kind.name).alias("kind"),
-                        (done["at"] + m["gap"]).alias("start"),
-                        (done["at"] + m["gap"] + F.length(m["value"])).alias("end"),
-                        m["value"].alias("value"),
-                    )
-                ),
-            ).alias("spans"),
+                done["parts"], F.array(F.struct(t.alias("text"), done["at"].alias("at"), done["lead"].alias("lead")))
+            ).alias("parts"),
         ),
+        lambda done: done["parts"],
+    )
+
+
+def _matches(part: Column, kind: Kind) -> Column:
+    """All non-overlapping matches from the left, with code point offsets in the part."""
+    text = part["text"]
+    found = F.regexp_extract_all(text, F.lit(kind.regex), F.lit(0))
+    last = lambda *pieces: F.substring(F.concat(*pieces), -CONTEXT, CONTEXT)
+
+    def place(done: Column, m: Column) -> Column:
+        start = done["at"] + F.length(m["gap"])
+        end = start + F.length(m["value"])
+        span = F.struct(
+            F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), m["value"].alias("value"),
+            last(done["tail"], m["gap"]).alias("before"),
+        )
+        return F.struct(
+            end.alias("at"),
+            last(done["tail"], m["gap"], m["value"]).alias("tail"),
+            F.concat(done["spans"], F.array(span)).alias("spans"),
+        )
+
+    placed = F.aggregate(
+        F.arrays_zip(found.alias("value"), F.slice(F.split(text, kind.regex, -1), 1, F.size(found)).alias("gap")),
+        F.struct(F.lit(0).alias("at"), part["lead"].alias("tail"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
+        place,
         lambda done: done["spans"],
     )
     placed = F.filter(placed, lambda s: _valid(s.kind, s.value)) if kind.strict else placed
     return F.coalesce(F.when(text.rlike(kind.needs), placed), F.array().cast(f"array<{_SPAN}>"))
 
 
-def _votes(text: Column, span: Column) -> Column:
+def _votes(span: Column) -> Column:
     """One vote per labeler: 1 for personal data, -1 against, 0 for neither."""
-    before = F.lower(F.substring(text, F.greatest(span.start - 23, F.lit(1)), F.least(span.start, F.lit(24))))
+    before = F.lower(span.before)
     digits = F.length(F.regexp_replace(span.value, "[^0-9]", ""))
     length = F.length(span.value)
     strict = span.kind.isin([k.name for k in KINDS if k.strict])
@@ -126,16 +152,30 @@ def _votes(text: Column, span: Column) -> Column:
 
 
 def candidate_spans(docs: DataFrame, *keep: str) -> DataFrame:
-    """Add ``base``, the spans of strict kinds, and ``loose``, others that touch none of them, with votes."""
-    text = F.coalesce("text", F.lit(""))
-    of = lambda strict: F.concat(*(_matches(text, k) for k in KINDS if k.strict == strict))
-    touches = lambda a: F.exists("base", lambda b: (a.start < b.end) & (b.start < a.end))
-    voted = lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), _votes(text, s).alias("vote")))
-    return (
-        docs.select(*keep, "text", of(True).alias("base"), of(False).alias("loose"))
-        .withColumn("loose", F.filter("loose", lambda s: ~touches(s)))
-        .select(*keep, "text", voted("base").alias("base"), voted("loose").alias("loose"))
+    """Add ``parts`` of each text with their spans and votes.
+
+    A part has its ``text``, where it begins (``at``), ``base``, the spans of
+    strict kinds, and ``loose``, others that touch none of them.  Offsets of
+    spans count from the beginning of the part.
+    """
+    of = lambda part, strict: F.concat(*(_matches(part, k) for k in KINDS if k.strict == strict))
+    voted = lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), _votes(s).alias("vote")))
+
+    def apart(part: Column) -> Column:
+        touches = lambda a: F.exists(part["base"], lambda b: (a.start < b.end) & (b.start < a.end))
+        return F.filter(part["loose"], lambda s: ~touches(s))
+
+    searched = F.transform(
+        _parts(F.coalesce("text", F.lit(""))),
+        lambda p: F.struct(p["text"].alias("text"), p["at"].alias("at"), of(p, True).alias("base"), of(p, False).alias("loose")),
     )
+    judged = F.transform(
+        searched,
+        lambda p: F.struct(
+            p["text"].alias("text"), p["at"].alias("at"), voted(p["base"]).alias("base"), voted(apart(p)).alias("loose")
+        ),
+    )
+    return docs.select(*keep, "text", judged.alias("parts"))
 
 
 def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50):
@@ -166,7 +206,8 @@ def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: in
 
 def train_span_classifier(candidates: DataFrame, steps: int = 400) -> list[float]:
     """Weights of the votes and a bias; the driver receives one row per vote pattern, 81 at most."""
-    spans = candidates.select(F.explode(F.concat("base", "loose")).alias("s")).select("s.vote.*")
+    parts = candidates.select(F.explode("parts").alias("p"))
+    spans = parts.select(F.explode(F.concat("p.base", "p.loose")).alias("s")).select("s.vote.*")
     counted = spans.groupBy(*LABELERS).count().orderBy(*LABELERS).collect()
     patterns = [(tuple(r[:-1]), r[-1]) for r in counted]
     truth = estimate_reliability(patterns)
@@ -181,6 +222,19 @@ def train_span_classifier(candidates: DataFrame, steps: int = 400) -> list[float
     return weights
 
 
+def _accepted(docs: DataFrame, *keep: str) -> DataFrame:
+    """``parts`` with the ``spans`` that count as personal data, and ``base``, the strict ones among them."""
+    found = candidate_spans(docs, *keep)
+    *weights, bias = train_span_classifier(found)
+    accepted = lambda s: sum((s.vote[n] * w for n, w in zip(LABELERS, weights, strict=True)), F.lit(bias)) >= 0
+    plain = lambda spans: F.transform(spans, lambda s: s.span)
+    judged = lambda p: F.struct(
+        p["text"].alias("text"), p["at"].alias("at"), plain(p["base"]).alias("base"),
+        F.concat(plain(p["base"]), plain(F.filter(p["loose"], accepted))).alias("spans"),
+    )
+    return found.select(*keep, "text", F.transform("parts", judged).alias("parts"))
+
+
 def find_personal_data(docs: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, ``text``, ``base`` and ``spans`` of every row.
 
@@ -188,16 +242,14 @@ def find_personal_data(docs: DataFrame, *keep: str) -> DataFrame:
     classifier accepts.  A span has a ``kind``, code point offsets ``start``
     and ``end`` (exclusive) and its ``value``.  Null and empty texts have none.
     """
-    found = candidate_spans(docs, *keep)
-    *weights, bias = train_span_classifier(found)
-    accepted = lambda s: sum((s.vote[n] * w for n, w in zip(LABELERS, weights, strict=True)), F.lit(bias)) >= 0
-    plain = lambda spans: F.transform(spans, lambda s: s.span)
-    return found.select(
-        *keep,
-        "text",
-        plain("base").alias("base"),
-        F.concat(plain("base"), plain(F.filter("loose", accepted))).alias("spans"),
-    )
+
+    def placed(field: str) -> Column:
+        moved = lambda s, at: F.struct(
+            s.kind.alias("kind"), (s.start + at).alias("start"), (s.end + at).alias("end"), s.value.alias("value")
+        )
+        return F.flatten(F.transform("parts", lambda p: F.transform(p[field], lambda s: moved(s, p["at"])))).alias(field)
+
+    return _accepted(docs, *keep).select(*keep, "text", placed("base"), placed("spans"))
 
 
 def describe(spans: Column) -> Column:
@@ -229,8 +281,9 @@ def redact(text: Column, spans: Column) -> Column:
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns with personal data replaced in ``text``, and ``n_chars`` to match."""
-    found = find_personal_data(docs.select(F.struct("*").alias("doc"), "text"), "doc")
-    text = F.when(F.col("doc.text").isNotNull(), redact(F.col("text"), F.col("spans")))
+    found = _accepted(docs.select(F.struct("*").alias("doc"), "text"), "doc")
+    clean = F.array_join(F.transform("parts", lambda p: redact(p["text"], p["spans"])), "")
+    text = F.when(F.col("doc.text").isNotNull(), clean)
     found = found.select("doc", text.alias("clean"))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return found.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

@@ -171,13 +171,48 @@ def test_personal_data_and_redaction(spark):
     assert clean.first().text.startswith("é mail [EMAIL], ip [IP] and")
 
 
+def plain_personal_data(text: str) -> list[tuple[str, int, int]]:
+    """Strict spans of a whole text, searched without parts."""
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(n) <= 255 for n in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
+    }
+    return [
+        (kind, m.start(), m.end())
+        for kind, (pattern, valid) in rules.items()
+        for m in re.finditer(pattern, text)
+        if valid(m[0])
+    ]
+
+
+def test_long_texts_hold_the_same_personal_data_in_parts_as_whole(spark):
+    """Made-up addresses and numbers in random order, with and without space between them."""
+    rng = random.Random(5)
+    pieces = ["a.b@c.example", "10.0.0.1", "300.1.1.1", "+1 (555) 010-9999", "4111 1111 1111 1111", "word", "é", "😀", "12", "+", "@", "_"]
+    texts = ["".join(rng.choice(pieces) + rng.choice(["", " ", " ", ", ", "\n"]) for _ in range(n)) for n in (300, 900, 2000)]
+    texts += ["+1 415 555 0100 " * 6000, "+1 415 555 0100, " * 6000, "7" * 9000, " " * 9000]
+    found = pii.find_personal_data(frame(spark, texts), "doc_id").orderBy("doc_id").collect()
+    for text, row in zip(texts, found, strict=True):
+        assert sorted((s.kind, s.start, s.end) for s in row.base) == sorted(plain_personal_data(text))
+        assert all(text[s.start : s.end] == s.value for s in row.spans)
+
+
 def test_numbers_are_proposed_whatever_follows_them(spark):
     """Made-up phone and identity numbers before a space, a full stop, a comma and the end."""
     texts = ["SSN 078-05-1120 is", "call 555 010 9999 today", "call 555-010-9999.", "id 078-05-1120, mine", "tel 555-010-9999", "in 12 or 345. "]
-    found = pii.candidate_spans(frame(spark, texts), "doc_id").orderBy("doc_id").collect()
-    values = [[s.span.value for s in r.loose] for r in found]
+    rows = pii.candidate_spans(frame(spark, texts), "doc_id").orderBy("doc_id").collect()
+    found = [[s.span for p in r.parts for s in p.loose] for r in rows]
+    values = [[s.value for s in spans] for spans in found]
     assert values == [["078-05-1120"], ["555 010 9999"], ["555-010-9999"], ["078-05-1120"], ["555-010-9999"], []]
-    assert all(t[s.span.start : s.span.end] == s.span.value for t, r in zip(texts, found, strict=True) for s in r.loose)
+    assert all(t[s.start : s.end] == s.value for t, spans in zip(texts, found, strict=True) for s in spans)
 
 
 def test_simhash_groups_match_brute_force(spark):
