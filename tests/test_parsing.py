@@ -14,6 +14,7 @@ from mailpulse.functions.dates import parse_mail_date, utc_day
 from mailpulse.functions.headers import normalize_line_ends
 from mailpulse.operators import messages as msg
 from mailpulse.operators.participants import RosterMatcher, resolve_by_join
+from mailpulse.sources.archives import per_member
 from mailpulse.sources.roster import roster_load
 
 FOOTER = "***********\nMAILSET v2 was assembled for the tests."
@@ -176,3 +177,16 @@ def test_outcomes_cover_every_message(spark):
     parsed = msg.Parsed(table)
     assert parsed.messages.count() + parsed.rejects.count() + 1 == raw.count()
     assert {r.reject_reason for r in msg.reject_report(raw).collect()} == {"date", "from", "subject"}
+
+
+def test_reject_report_decodes_each_message_once(spark, capsys):
+    # Made-up members: one without a usable date, one without a subject.
+    texts = ["Date: today\r\nFrom: a\r\n\r\nText", "Date: Tue, 6 Mar 2001 17:30:00 -0800 (PST)\nFrom: a\n\nText"]
+    rows = [("/x/a_box.zip", f"m/text_000/{i}.1.A.txt", bytearray(t, "utf-8")) for i, t in enumerate(texts)]
+    entries = spark.createDataFrame(rows, "archive string, entry string, content binary")
+    archives = spark.createDataFrame([("/x/a_box.zip", "box")], "path string, mailbox string")
+    rejects = per_member(archives, entries, msg.reject_report)
+    assert [r.reject_reason for r in rejects.orderBy("message_id").collect()] == ["date", "subject"]
+    rejects.explain()
+    # Two replacements normalise the line ends of one message.
+    assert capsys.readouterr().out.count("regexp_replace(") == 2
