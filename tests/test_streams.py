@@ -98,3 +98,22 @@ def test_days_close_after_the_lateness_bound(spark, tmp_path, max_inline):
     got = spark.read.parquet(str(tmp_path / "daily")).orderBy("date").collect()
     # The member written 20 days late does not count, and the last days are still open.
     assert [tuple(r) for r in got] == [("box", dt.date(2001, 3, 1), 3.0, 2), ("box", dt.date(2001, 3, 2), 3.0, 1)]
+
+
+def test_lateness_is_judged_without_decoding_members_again(spark, tmp_path, capsys):
+    # A made-up message.
+    text = "Date: Thu, 1 Mar 2001 12:00:00 +0000 (UTC)\nFrom: a@example.test\nSubject: s\n\nA plain good sentence."
+    row = ("/x/a_box.zip", "m/text_000/1.1.A.txt", dt.datetime(2001, 3, 1, 13, tzinfo=dt.timezone.utc), bytearray(text, "utf-8"))
+    members = spark.createDataFrame([row], "archive string, entry string, modified_at timestamp, content binary")
+    members.write.parquet(str(tmp_path / "members"))
+    query = start_late_entry_daily(
+        member_stream(spark, str(tmp_path / "members")),
+        spark.createDataFrame([("/x/a_box.zip", "box")], "path string, mailbox string"),
+        Lexicon.build(spark.createDataFrame([("good", 1)], "term string, weight int")),
+        str(tmp_path / "daily"),
+        str(tmp_path / "_checkpoint"),
+    )
+    query.awaitTermination()
+    query.explain()
+    # The pattern of line ends stands in the plan once for each place where a member is decoded.
+    assert capsys.readouterr().out.count(r"\r\n|\r") == 1
