@@ -96,3 +96,13 @@ def test_text_files_are_read_whole(spark, tmp_path):
         (tmp_path / name).write_text(text)
     got = {r.path: r.text for r in files.read_text_files(spark, str(tmp_path)).collect()}
     assert got == texts
+
+
+def test_many_short_text_files_are_read_by_few_tasks(spark, tmp_path):
+    texts = {f"{kind}/{i}.txt": f"{kind} {i}" for kind in ("spam", "ham") for i in range(300)} | {"loose.txt": "x"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    read = files.read_text_files(spark, str(tmp_path))
+    assert {r.path: r.text for r in read.collect()} == texts
+    assert read.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
