@@ -144,3 +144,17 @@ def test_hashed_term_frequency_counts_tokens(spark):
     df = spark.createDataFrame([("d", ["a", "b", "a"])], "doc_id string, tokens array<string>")
     row = spam.hashed_term_frequency(df, num_features=1 << 10).first()
     assert row.n_tokens == 3 and sorted(row.features.values.tolist()) == [1.0, 2.0]
+
+
+def test_scoring_groups_by_message_alone(spark, capsys):
+    # Made-up mail; "win" stands twice and counts twice.
+    messages = spark.createDataFrame([("m1", "win win now"), ("m2", "")], "message_id string, body string")
+    terms = spark.createDataFrame([("win", 2.0, -1.0, -1.25), ("now", 1.0, -2.0, -1.5)], "term string, idf double, ll_spam double, ll_ham double")
+    priors = spark.createDataFrame([(0.0, -0.5), (1.0, -0.5)], "label double, prior double")
+    stop_words = spark.createDataFrame([("the",)], "word string")
+    ham = spam.spam_filter(messages, stop_words, spam.SpamModel(priors, terms), threshold=1.0)
+    got = {r.message_id: r.spam_probability for r in ham.collect()}
+    assert got == {"m1": pytest.approx(1 / (1 + math.exp(-0.5))), "m2": 0.5}
+    ham.explain()
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", capsys.readouterr().out)
+    assert keys and not any("term" in k for k in keys)
